@@ -25,9 +25,17 @@ _KEY = "_rank_key"
 _VALUE = "_rank_value"
 
 
-def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
-    """(key, value, rank) for every distinct value of every group."""
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+def value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Rows per distinct (key, value) as ``_n`` (partial aggregation absorbs hot keys)."""
+    return df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def ranks_from_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value, rank) from per-(key, value) row counts ``_n``.
+
+    The rank of a value is 1 + the rows of its group with a strictly higher
+    value: a running sum over the few distinct values of each group.
+    """
     higher = (Window.partitionBy(key).orderBy(F.col(value).desc_nulls_last())
               .rowsBetween(Window.unboundedPreceding, -1))
     return counts.select(
@@ -35,17 +43,27 @@ def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
         (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
 
 
+def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value, rank) for every distinct value of every group."""
+    return ranks_from_counts(value_counts(df, key, value), key, value)
+
+
+def attach_ranks(df: DataFrame, ranks: DataFrame, key: str, value: str,
+                 max_rank: int | None = None) -> DataFrame:
+    """Join (key, value) ranks onto the rows of ``df`` (null-safe, NaN equal)."""
+    if max_rank is not None:
+        ranks = ranks.where(F.col("rank") <= F.lit(max_rank))
+    cond = df[key].eqNullSafe(ranks[_KEY]) & df[value].eqNullSafe(ranks[_VALUE])
+    return df.join(ranks, on=cond, how="inner").select(*[df[c] for c in df.columns], "rank")
+
+
 def rank_within(df: DataFrame, key: str = "userId", value: str = "rating",
                 max_rank: int | None = None) -> DataFrame:
     """All columns of ``df`` plus ``rank`` of ``value`` (descending) within ``key``.
 
     With ``max_rank`` only rows ranked at most that are returned (ties kept).
     """
-    ranks = value_ranks(df, key, value)
-    if max_rank is not None:
-        ranks = ranks.where(F.col("rank") <= F.lit(max_rank))
-    cond = df[key].eqNullSafe(ranks[_KEY]) & df[value].eqNullSafe(ranks[_VALUE])
-    return df.join(ranks, on=cond, how="inner").select(*[df[c] for c in df.columns], "rank")
+    return attach_ranks(df, value_ranks(df, key, value), key, value, max_rank)
 
 
 def top_k(ratings: DataFrame, k: int = 3, key: str = "userId", value: str = "rating") -> DataFrame:
