@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import tables
-from reelstats.operators import quality, ranking, sketches, stats
+from reelstats.session import materialize
+from reelstats.operators import learning, quality, ranking, similarity, sketches, stats
 
 # Parameters of the standard reports.
 TOP_K = 3
@@ -220,3 +221,35 @@ def ratings_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
     """About one percent of the rating rows, chosen independently per row."""
     (ratings,) = _load(spark, data_dir, "ratings")
     return sketches.ratings_sample(ratings, fraction, seed)
+
+
+PREDICTION_CUTOFF = 1041379200  # 2003-01-01 00:00:00 UTC: train before, test from here on
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings for the later (user, film) pairs, learned from earlier ones."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    pairs = materialize(learning.whole_star_pairs(ratings))
+    train, test = learning.time_split(pairs, PREDICTION_CUTOFF)
+    mu, items, users = learning.fit_tuned(train)
+    return learning.predict(test, mu, items, users)
+
+
+def rating_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the prediction model next to the per-film mean baseline."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    pairs = materialize(learning.whole_star_pairs(ratings))
+    train, test = learning.time_split(pairs, PREDICTION_CUTOFF)
+    return learning.prediction_error(train, test)
+
+
+def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen films per user with the highest factor-model score."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    return learning.als_recommendations(materialize(learning.whole_star_pairs(ratings)), k=10)
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film, the five films whose current ratings are most alike (cosine)."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    return similarity.similar_movies(quality.latest_rating_per_pair(ratings), k=5)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -62,10 +62,22 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage")
         path = tempfile.mkdtemp(prefix="reelstats-")
         spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    For inputs that several later steps read (model fitting rounds, tuning
+    candidates): they are computed once, and a lost executor re-reads the
+    checkpoint files instead of recomputing the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder (not yet created)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
