@@ -83,27 +83,40 @@ def _report(parts: list[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def ratings_validation_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Eight (check_name, n_rows) counts of problems in the rating table."""
-    r = F.col("rating")
-    row_checks = ratings.agg(
-        F.count(F.when(F.col("userId").isNull(), 1)).alias("null_user"),
-        F.count(F.when(F.col("movieId").isNull(), 1)).alias("null_movie"),
-        F.count(F.when(r.isNull(), 1)).alias("null_rating"),
-        F.count(F.when(F.isnan(r), 1)).alias("nan_rating"),
-        F.count(F.when(r.isNotNull() & ~F.isnan(r) & ~r.isin(1.0, 2.0, 3.0, 4.0, 5.0), 1))
-        .alias("off_scale"),
+    """Eight (check_name, n_rows) counts of problems in the rating table.
+
+    All checks derive from one aggregate of the table by distinct row (with
+    its multiplicity), so the rating table is scanned and shuffled once; the
+    other branches reuse that exchange.
+    """
+    by_row = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n, r = F.col("_n"), F.col("rating")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    row_checks = by_row.agg(
+        rows_where(F.col("userId").isNull()).alias("null_user"),
+        rows_where(F.col("movieId").isNull()).alias("null_movie"),
+        rows_where(r.isNull()).alias("null_rating"),
+        rows_where(F.isnan(r)).alias("nan_rating"),
+        rows_where(r.isNotNull() & ~F.isnan(r) & ~r.isin(1.0, 2.0, 3.0, 4.0, 5.0)).alias("off_scale"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"),
     )
     names = ["null_user", "null_movie", "null_rating", "nan_rating", "off_scale"]
-    parts = [(n, row_checks.select(F.col(n).alias("n"))) for n in names]
+    parts = [(name, row_checks.select(F.col(name).alias("n"))) for name in names]
+    # Conditional sums rather than filters: a filter on grouping columns would be
+    # pushed below the shared aggregate and give each branch its own scan.
     ids = movies.select("movieId").where(F.col("movieId").isNotNull()).distinct()
-    per_movie = (ratings.where(F.col("movieId").isNotNull())
-                 .groupBy("movieId").agg(F.count(F.lit(1)).alias("_n")))
+    per_movie = by_row.groupBy("movieId").agg(F.sum("_n").alias("_n"))
     unknown = per_movie.join(ids, on="movieId", how="left_anti").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("n"))
+        F.coalesce(F.sum(F.when(F.col("movieId").isNotNull(), F.col("_n"))), F.lit(0)).alias("n"))
     parts.append(("unknown_movie", unknown))
-    parts.append(("repeated_row", _excess_rows(ratings, ratings.columns)))
-    keyed = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-    parts.append(("repeated_pair", _excess_rows(keyed, ["userId", "movieId"])))
+    parts.append(("repeated_row", row_checks.select(F.col("repeated_row").alias("n"))))
+    per_pair = by_row.groupBy("userId", "movieId").agg(F.sum("_n").alias("_n"))
+    both_ids = F.col("userId").isNotNull() & F.col("movieId").isNotNull()
+    parts.append(("repeated_pair", per_pair.agg(
+        F.coalesce(F.sum(F.when(both_ids, F.col("_n") - 1)), F.lit(0)).alias("n"))))
     return _report(parts)
 
 
