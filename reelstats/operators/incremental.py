@@ -11,7 +11,8 @@ recomputing from all history:
 
 A row's rank can only grow as rows arrive, so a row that has left the top
 never returns: the new top is found among the old top rows and the new rows
-alone, ranked with the merged counts.  The result after any sequence of
+alone, ranked with the merged counts.  Users without new rows keep their
+top rows as they are; only the users of the batch are ranked again.  The result after any sequence of
 merges equals a full recomputation over all rows seen.
 """
 
@@ -58,10 +59,18 @@ def merge(state: RatingState, new_rows: DataFrame, k: int = 3) -> RatingState:
                      F.min("_min").alias("_min")))
     counts = (state.value_counts.unionByName(fresh.value_counts)
               .groupBy("userId", "rating").agg(F.sum("_n").alias("_n")))
-    candidates = state.top_rows.drop("rank").unionByName(
+    # Only users with new rows can change rank; the others' top rows pass through.
+    touched = new_rows.select(F.col("userId").alias("_user")).distinct()
+
+    def of_touched(df: DataFrame, how: str) -> DataFrame:
+        return df.join(touched, on=df["userId"].eqNullSafe(touched["_user"]), how=how) \
+            .select(*df.columns)
+
+    kept = of_touched(state.top_rows, "left_anti")
+    candidates = of_touched(state.top_rows, "left_semi").drop("rank").unionByName(
         new_rows.select(*[f.name for f in schemas.RATINGS.fields]))
-    top = ranking.attach_ranks(candidates, ranking.ranks_from_counts(counts, "userId", "rating"),
-                               "userId", "rating", max_rank=k)
+    ranks = ranking.ranks_from_counts(of_touched(counts, "left_semi"), "userId", "rating")
+    top = kept.unionByName(ranking.attach_ranks(candidates, ranks, "userId", "rating", max_rank=k))
     return RatingState(partials, counts, top)
 
 
