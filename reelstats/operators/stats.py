@@ -187,3 +187,41 @@ def rolling_movie_average(ratings: DataFrame, days: int = 30) -> DataFrame:
         F.sum("_n").over(w).alias("n_30d"),
         (F.sum("_s").over(w) / F.sum("_n").over(w)).alias("avg_30d"),
     )
+
+
+def top_movies_by_genre(movies: DataFrame, ratings: DataFrame, k: int = 10,
+                        min_ratings: int = 50) -> DataFrame:
+    """Per genre, the films ranked ``k`` or better by mean rating, ties kept.
+
+    Only valid ratings count (non-null, not NaN) and only films with at least
+    ``min_ratings`` of them take part.  Ratings are reduced to one row per
+    film before the genre join, and each genre's window runs over its films.
+    """
+    valid = ratings.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull()
+                          & ~F.isnan("rating"))
+    per_movie = (valid.groupBy("movieId")
+                 .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+                 .where(F.col("n_ratings") >= F.lit(min_ratings)))
+    joined = per_movie.join(movie_genres(movies), on="movieId", how="inner")
+    w = Window.partitionBy("genre").orderBy(F.col("avg_rating").desc())
+    return (joined.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= F.lit(k))
+            .select("genre", "movieId", "n_ratings", "avg_rating",
+                    F.col("rank").cast("int").alias("rank")))
+
+
+def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre: rating rows, mean rating and its lift over the user's mean.
+
+    ``lift`` = genre mean - the user's overall mean, over non-null ratings
+    (NaN rules as everywhere).  A rating counts once for each genre of its
+    film; ratings of films without genres count only in the overall mean.
+    Ratings are first reduced to one partial row per (user, film).
+    """
+    keyed = ratings.where(F.col("userId").isNotNull())
+    per_pair = partial_stats(keyed.where(F.col("movieId").isNotNull()), ["userId", "movieId"])
+    per_user = keyed.groupBy("userId").agg(F.avg("rating").alias("_user_avg"))
+    per_genre = merge_partials(per_pair.join(movie_genres(movies), on="movieId", how="inner"),
+                               ["userId", "genre"])
+    return (per_genre.join(per_user, on="userId", how="inner")
+            .select("userId", "genre", "n_ratings", "avg_rating",
+                    (F.col("avg_rating") - F.col("_user_avg")).alias("lift")))

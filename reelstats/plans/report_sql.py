@@ -243,3 +243,31 @@ SELECT coalesce(o.movieId, n.movieId) AS movieId,
   o.av AS old_avg, n.av AS new_avg
 FROM old o FULL OUTER JOIN new n ON o.movieId = n.movieId
 """
+
+_MOVIE_GENRES = """
+WITH g AS (
+  SELECT DISTINCT movieId, lower(trim(item)) AS genre
+  FROM (SELECT movieId, unnest(string_split(genres, '|')) AS item FROM movies
+        WHERE movieId IS NOT NULL AND genres IS NOT NULL)),
+mg AS (SELECT * FROM g WHERE genre <> '' AND genre <> '(no genres listed)')
+"""
+
+TOP_MOVIES_BY_GENRE_SQL = _MOVIE_GENRES + """
+, pm AS (
+  SELECT movieId, count(*) AS n_ratings, avg(rating) AS avg_rating FROM ratings
+  WHERE movieId IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+  GROUP BY movieId HAVING count(*) >= 50)
+SELECT * FROM (
+  SELECT mg.genre, pm.movieId, pm.n_ratings, pm.avg_rating,
+         CAST(rank() OVER (PARTITION BY mg.genre ORDER BY pm.avg_rating DESC) AS INTEGER) AS rank
+  FROM pm JOIN mg ON pm.movieId = mg.movieId)
+WHERE rank <= 10
+"""
+
+USER_GENRE_AFFINITY_SQL = _MOVIE_GENRES + """
+, u AS (SELECT userId, avg(rating) AS user_avg FROM ratings WHERE userId IS NOT NULL GROUP BY userId)
+SELECT r.userId, mg.genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating,
+       avg(r.rating) - any_value(u.user_avg) AS lift
+FROM ratings r JOIN mg ON r.movieId = mg.movieId JOIN u ON r.userId = u.userId
+GROUP BY r.userId, mg.genre
+"""

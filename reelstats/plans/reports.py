@@ -119,6 +119,18 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.genre_rating_stats(movies, ratings)
 
 
+def top_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, the ten best-rated films with 50 or more valid ratings, ties kept."""
+    movies, ratings = _load(spark, data_dir, "movies", "ratings")
+    return stats.top_movies_by_genre(movies, ratings, 10, 50)
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: rating rows, mean rating and lift over the user's mean."""
+    movies, ratings = _load(spark, data_dir, "movies", "ratings")
+    return stats.user_genre_affinity(movies, ratings)
+
+
 def release_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year in titles: films rated, rating rows, mean rating."""
     movies, ratings = _load(spark, data_dir, "movies", "ratings")
