@@ -116,27 +116,81 @@ def prediction_error(train: DataFrame, test: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def als_recommendations(pairs: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10,
-                        reg: float = 0.1, seed: int = 7) -> DataFrame:
-    """For each user, the ``k`` unseen films with the highest ALS-predicted rating.
-
-    ALS scores films for every user block against every item block and keeps a
-    top list per user.  That list is ``k`` plus the most films any one user
-    has rated, which always contains the user's best ``k`` unseen films; seen
-    films are then removed with an anti-join and the top ``k`` kept (ties
-    broken by film id).
+def top_unseen(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int,
+               user_block: int = 1024, item_block: int = 1024) -> DataFrame:
+    """Exact top-``k`` unseen films per user by factor score, in tiles.
+
+    ``user_factors`` / ``item_factors`` hold (id, features); ``seen`` holds
+    (userId, movieId) pairs to exclude.  Users and films are cut into blocks;
+    each (user block, film block) tile is scored with one matrix product in a
+    task, seen films are masked, and each user's best ``k`` of the tile are
+    kept (ties by film id).  The best ``k`` over all tiles of a user are then
+    the exact answer.  Blocks are replicated by exploding the list of the
+    other side's block ids, so no join pairs up whole tables.
+    """
+    users = user_factors.select(F.col("id").cast("long").alias("key"), "features",
+                                F.floor(F.col("id") / user_block).alias("ub"))
+    items = item_factors.select(F.col("id").cast("long").alias("key"), "features",
+                                F.floor(F.col("id") / item_block).alias("ib"))
+    item_blocks = items.agg(F.collect_set("ib")).scalar()
+    user_blocks = users.agg(F.collect_set("ub")).scalar()
+    tiles = (users.select(F.lit("u").alias("kind"), "key", "features", "ub",
+                          F.explode(item_blocks).alias("ib"))
+             .unionByName(items.select(F.lit("i").alias("kind"), "key", "features",
+                                       F.explode(user_blocks).alias("ub"), "ib")))
+    marks = seen.select(F.col("userId").alias("u"), F.col("movieId").alias("m"),
+                        F.floor(F.col("userId") / user_block).alias("ub"),
+                        F.floor(F.col("movieId") / item_block).alias("ib")).distinct()
+
+    def best_of_tile(factors, excluded):
+        # Defined here so that it travels with the task by value.
+        import numpy as np
+        import pandas as pd
+        empty = pd.DataFrame({"userId": [], "movieId": [], "score": []})
+        us = factors[factors["kind"] == "u"]
+        its = factors[factors["kind"] == "i"]
+        if us.empty or its.empty:
+            return empty
+        u_ids = us["key"].to_numpy()
+        i_ids = its["key"].to_numpy()
+        order = np.argsort(i_ids, kind="stable")
+        i_ids = i_ids[order]
+        u_mat = np.stack(us["features"].to_numpy()).astype("float64")
+        i_mat = np.stack(its["features"].to_numpy()).astype("float64")[order]
+        scores = u_mat @ i_mat.T
+        if not excluded.empty:
+            u_pos = {u: p for p, u in enumerate(u_ids)}
+            rows = excluded["u"].map(u_pos)
+            cols = np.searchsorted(i_ids, excluded["m"].to_numpy())
+            ok = rows.notna().to_numpy() & (cols < len(i_ids))
+            ok[ok] &= i_ids[cols[ok]] == excluded["m"].to_numpy()[ok]
+            scores[rows.to_numpy()[ok].astype(int), cols[ok]] = -np.inf
+        take = min(k, len(i_ids))
+        # Highest score first, equal scores by film id (columns are in id order).
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :take]
+        picked = np.take_along_axis(scores, best, axis=1)
+        out = pd.DataFrame({"userId": np.repeat(u_ids, take), "movieId": i_ids[best].ravel(),
+                            "score": picked.ravel()})
+        return out[np.isfinite(out["score"].to_numpy())]
+
+    candidates = (tiles.groupBy("ub", "ib").cogroup(marks.groupBy("ub", "ib"))
+                  .applyInPandas(best_of_tile, "userId long, movieId long, score double"))
+    w = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId"))
+    return (candidates.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= F.lit(k))
+            .select("userId", "movieId", "score", F.col("rank").cast("int").alias("rank")))
+
+
+def als_recommendations(pairs: DataFrame, seen: DataFrame, k: int = 10, rank: int = 10,
+                        max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
+    """For each user, the ``k`` films not in ``seen`` with the highest ALS score.
+
+    The factor model is Spark ML's ALS, trained on ``pairs`` (userId, movieId,
+    rating); scoring and the exclusion of seen films run in ``top_unseen``.
     """
     from pyspark.ml.recommendation import ALS
 
     model = ALS(userCol="userId", itemCol="movieId", ratingCol="rating", rank=rank,
                 maxIter=max_iter, regParam=reg, seed=seed, coldStartStrategy="drop",
                 nonnegative=False).fit(pairs.select("userId", "movieId", "rating"))
-    most_seen = pairs.groupBy("userId").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_seen))
-    flat = recs.select("userId", F.explode("recommendations").alias("r")).select(
-        "userId", F.col("r.movieId").cast("long").alias("movieId"),
-        F.col("r.rating").cast("double").alias("score"))
-    unseen = flat.join(pairs.select("userId", "movieId"), on=["userId", "movieId"], how="left_anti")
-    w = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId"))
-    return (unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
-            .select(F.col("userId").cast("long"), "movieId", "score", F.col("rank").cast("int")))
+    return top_unseen(model.userFactors, model.itemFactors, seen, k)

@@ -8,6 +8,7 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats import tables
 from reelstats.session import materialize
@@ -258,7 +259,9 @@ def rating_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen films per user with the highest factor-model score."""
     (ratings,) = _load(spark, data_dir, "ratings")
-    return learning.als_recommendations(materialize(learning.whole_star_pairs(ratings)), k=10)
+    seen = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()) \
+        .select("userId", "movieId")
+    return learning.als_recommendations(materialize(learning.whole_star_pairs(ratings)), seen, k=10)
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

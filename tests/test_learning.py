@@ -56,9 +56,28 @@ def test_prediction_beats_movie_mean(spark, small_dir):
 
 def test_recommendations_are_unseen_and_ten(spark, tiny_dir):
     pairs = learning.whole_star_pairs(tables.load(spark, tiny_dir, "ratings"))
-    recs = learning.als_recommendations(pairs, k=10, max_iter=3)
+    recs = learning.als_recommendations(pairs, pairs.select("userId", "movieId"), k=10, max_iter=3)
     assert recs.join(pairs, on=["userId", "movieId"], how="left_semi").count() == 0
     per_user = {r.userId: r["count"] for r in recs.groupBy("userId").count().collect()}
     n_movies = pairs.select("movieId").distinct().count()
     seen = {r.userId: r["count"] for r in pairs.groupBy("userId").count().collect()}
     assert all(per_user.get(u, 0) == min(10, n_movies - s) for u, s in seen.items())
+
+
+def test_top_unseen_matches_brute_force(spark):
+    rng = random.Random(5)
+    # Made-up factors with repeated values so that equal scores occur.
+    users = [(u, [float(rng.choice([0, 1, 2])), float(rng.choice([0, 1]))]) for u in range(1, 26)]
+    items = [(i, [float(rng.choice([0, 1, 3])), float(rng.choice([1, 2]))]) for i in range(1, 40)]
+    seen = {(u, i) for u, _ in users for i, _ in items if rng.random() < 0.3}
+    uf = spark.createDataFrame(users, "id int, features array<float>")
+    itf = spark.createDataFrame(items, "id int, features array<float>")
+    seen_df = spark.createDataFrame(sorted(seen) + [(999, 1)], "userId long, movieId long")
+    got = {(r.userId, r.rank): r.movieId for r in
+           learning.top_unseen(uf, itf, seen_df, 4, user_block=7, item_block=6).collect()}
+    want = {}
+    for u, fu in users:
+        scored = sorted(((-(fu[0] * fi[0] + fu[1] * fi[1]), i) for i, fi in items if (u, i) not in seen))
+        for pos, (_, i) in enumerate(scored[:4], start=1):
+            want[(u, pos)] = i
+    assert got == want
