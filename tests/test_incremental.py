@@ -11,6 +11,7 @@ NAN = float("nan")
 
 
 def _rows(seed: int, n: int):
+    # Made-up ratings with null ids, NaN and null values.
     rng = random.Random(seed)
     values = [1.0, 2.0, 3.0, 4.0, 5.0, 4.5, None, NAN]
     return [(rng.choice([1, 2, 3, None]), rng.choice([10, 11, 12, None]), rng.choice(values), i)

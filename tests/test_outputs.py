@@ -16,6 +16,7 @@ from reelstats.sources.parquet import read_parquet, versioned_path, write_versio
 
 @pytest.fixture(scope="module")
 def inputs(spark):
+    # Made-up catalogue rows and ratings for the test.
     movies = spark.createDataFrame([(1, "A (1990)", "Drama"), (2, "B (1991)", None),
                                     (2, "B2 (1991)", "War"), (3, "C", "Comedy")], schemas.MOVIES)
     ratings = spark.createDataFrame([(1, 1, 5.0, 10), (1, 2, 4.0, 11), (2, 1, None, 12),
@@ -94,6 +95,7 @@ def test_audit_counts_and_empty(spark, inputs, tmp_path):
 
 
 def test_audit_fails_on_damaged_page(spark, tmp_path):
+    # A made-up table, written and then deliberately damaged on disk.
     df = spark.range(0, 200000).select((F.col("id") * 7919 % 100003).alias("a"),
                                        (F.col("id") % 13).cast("float").alias("b"))
     src = str(tmp_path / "src")

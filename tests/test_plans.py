@@ -20,6 +20,7 @@ def plan_of(df) -> str:
 @pytest.fixture(scope="module")
 def text_inputs(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("text"))
+    # Made-up catalogue and ratings, written as the job's text inputs.
     movies = spark.createDataFrame([(i, f"T{i} (1990)", "Drama") for i in range(1, 50)], schemas.MOVIES)
     ratings = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 100 + u)
                                      for u in range(1, 30) for m in range(1, 50, 3)], schemas.RATINGS)
