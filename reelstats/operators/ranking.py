@@ -31,7 +31,7 @@ def value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def ranks_from_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
-    """(key, value, rank) from per-(key, value) row counts ``_n``.
+    """(key, value, rows, rank) from per-(key, value) row counts ``_n``.
 
     The rank of a value is 1 + the rows of its group with a strictly higher
     value: a running sum over the few distinct values of each group.
@@ -39,7 +39,7 @@ def ranks_from_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
     higher = (Window.partitionBy(key).orderBy(F.col(value).desc_nulls_last())
               .rowsBetween(Window.unboundedPreceding, -1))
     return counts.select(
-        F.col(key).alias(_KEY), F.col(value).alias(_VALUE),
+        F.col(key).alias(_KEY), F.col(value).alias(_VALUE), "_n",
         (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
 
 
