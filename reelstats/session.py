@@ -18,6 +18,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let AQE replace a sort-merge join by a shuffled hash join when every
+    # partition of the smaller side is below this size: no sort of the big side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.parquet.aggregatePushdown": "false",
 }
 
