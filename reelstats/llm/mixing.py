@@ -115,6 +115,6 @@ def in_mixed_order(docs: DataFrame, weights: dict[str | None, int]) -> DataFrame
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in a mixture that weights sources by the root of their size."""
-    docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, source_weights(docs)).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", F.length("text").alias("size"))
+    return mix_sources(docs, source_weights(docs), size=F.col("size")).select(
         F.col("doc.doc_id").alias("doc_id"), F.col("doc.source").alias("source"), "block", "slot", "position")

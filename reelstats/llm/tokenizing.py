@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -12,6 +13,10 @@ import numpy as np
 _CACHED_WORDS = 800_000
 #: Words encoded in one string.
 _JOINED = 500
+#: Stand-ins for marks cut off the words before them, so that fewer distinct words are left.
+_MARKS = {"\x01": ",", "\x02": "."}
+#: A mark that may belong to a longer run of punctuation, or a stand-in in the text itself.
+_KEEP_MARKS = re.compile(r"[.,\x01\x02](?:(?<=[\W_][.,]) |(?<=[\x01\x02]))")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,7 +41,8 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._line_feed = len(self._encode_all(["\n"])[0])
         # By word, led by a line feed if one stands before it, else by a space; False: not to be cut out.
-        self._ids: dict[str, bytes | bool] = {}
+        self._marks: dict[str, bytes | bool] = dict(zip(_MARKS, self._encode_all(list(_MARKS.values()))))
+        self._ids = dict(self._marks)
         self._older: dict[str, bytes | bool] = {}
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
@@ -62,7 +68,7 @@ class WordEncoder:
 
     def _find(self, words: set[str]) -> None:
         if len(self._ids) + len(words) > _CACHED_WORDS:
-            self._ids, self._older = {}, self._ids
+            self._ids, self._older = dict(self._marks), self._ids
         older = {w: ids for w in words if (ids := self._older.get(w)) is not None}
         self._ids.update(older)
         self._learn([w for w in words if w not in older])
@@ -72,7 +78,12 @@ class WordEncoder:
         rows, missing = [], set()
         known = self._ids.get
         for text in texts:
-            words = ("\n" + text.replace("\n", " \n")).split(" ") if text else []
+            line = "\n" + text.replace("\n", " \n") if text else ""
+            if not _KEEP_MARKS.search(line):
+                line = line.replace(", ", " \x01 ").replace(". ", " \x02 ")
+            elif "\x01" in line or "\x02" in line:
+                line = " "  # encoded in one go
+            words = line.split(" ") if line else []
             ids = list(map(known, words))
             gaps = [(i, words[i]) for i, found in enumerate(ids) if found is None] if None in ids else []
             missing.update(word for _, word in gaps)

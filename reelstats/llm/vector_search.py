@@ -25,6 +25,8 @@ HEAD_VECTORS = 1000
 #: Share of the squared length left to the bound.
 REST = 0.15
 _CHUNK = 1024
+#: Pairs computed in full at a time.
+_PAIRS = 1 << 15
 _EXACT = float(2**53)
 
 
@@ -38,8 +40,6 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact inner products of matching rows, held within 64 bits."""
-    if not len(a):
-        return np.empty(0, np.int64)
     if float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < _EXACT:
         return np.einsum("ij,ij->i", a, b)
     sums = (a.astype(object) * b.astype(object)).sum(axis=1)
@@ -84,7 +84,8 @@ def largest_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
         q, v = open_q[q], rows[v]
         other = query_ids[q] != ids[v]
         q, v = q[other], v[other]
-        found = (q, _products(queries[q], vectors[v]), ids[v])
+        scores = [_products(queries[q[i : i + _PAIRS]], vectors[v[i : i + _PAIRS]]) for i in range(0, len(q), _PAIRS)]
+        found = (q, np.concatenate([best[1][:0], *scores]), ids[v])
         best = _best(tuple(np.concatenate(pair) for pair in zip(best, found)), k)
         last = np.flatnonzero(np.bincount(best[0], minlength=len(queries)) >= k)
         ends = np.searchsorted(best[0], last, side="right") - 1
