@@ -102,16 +102,20 @@ def fit_tuned(train: DataFrame) -> tuple[Column, DataFrame, DataFrame]:
     return fit_biases(train, item_reg, user_reg)
 
 
+def root_mean_square_error(predictions: DataFrame, test: DataFrame) -> DataFrame:
+    """One row: ``rmse`` of the predictions and ``n_pairs``, the test pairs they cover."""
+    scored = predictions.join(test.select("userId", "movieId", "rating"), on=["userId", "movieId"], how="inner")
+    return scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"),
+                      F.count(F.lit(1)).alias("n_pairs"))
+
+
 def prediction_error(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row per model ('bias_model', 'movie_mean'): test RMSE and test pairs."""
     mu, items, users = fit_tuned(train)
-    labels = test.select("userId", "movieId", "rating")
     parts = []
     for name, preds in (("bias_model", predict(test, mu, items, users)),
                         ("movie_mean", movie_mean_baseline(train, test))):
-        scored = preds.join(labels, on=["userId", "movieId"], how="inner")
-        parts.append(scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))
-                                .alias("rmse"), F.count(F.lit(1)).alias("n_pairs"))
+        parts.append(root_mean_square_error(preds, test)
                      .select(F.lit(name).alias("model"), "rmse", "n_pairs"))
     return parts[0].unionByName(parts[1])
 

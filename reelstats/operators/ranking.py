@@ -31,7 +31,7 @@ def value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def ranks_from_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
-    """(key, value, rows, rank) from per-(key, value) row counts ``_n``.
+    """(key, value, rows, rank) from per-(key, value) row counts ``_n``; ranks are BIGINT.
 
     The rank of a value is 1 + the rows of its group with a strictly higher
     value: a running sum over the few distinct values of each group.
@@ -40,7 +40,7 @@ def ranks_from_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, -1))
     return counts.select(
         F.col(key).alias(_KEY), F.col(value).alias(_VALUE), "_n",
-        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
+        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).alias("rank"))
 
 
 def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -54,7 +54,8 @@ def attach_ranks(df: DataFrame, ranks: DataFrame, key: str, value: str,
     if max_rank is not None:
         ranks = ranks.where(F.col("rank") <= F.lit(max_rank))
     cond = df[key].eqNullSafe(ranks[_KEY]) & df[value].eqNullSafe(ranks[_VALUE])
-    return df.join(ranks, on=cond, how="inner").select(*[df[c] for c in df.columns], "rank")
+    return df.join(ranks, on=cond, how="inner").select(
+        *[df[c] for c in df.columns], F.col("rank").cast("int").alias("rank"))
 
 
 def rank_within(df: DataFrame, key: str = "userId", value: str = "rating",
@@ -71,10 +72,13 @@ def top_k(ratings: DataFrame, k: int = 3, key: str = "userId", value: str = "rat
     return rank_within(ratings, key, value, max_rank=k)
 
 
-def user_top_count(top_movies: DataFrame, user_id: int) -> DataFrame:
-    """One row: how many ``top_movies`` rows a user has (0 if none)."""
-    return (top_movies.where(F.col("userId") == F.lit(user_id))
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+def user_top_count(ratings: DataFrame, user_id: int, k: int = 3) -> DataFrame:
+    """One row: how many of a user's rating rows rank ``k`` or better (0 if none).
+
+    Ranks depend on the user's own rows alone, so only those are read and ranked.
+    """
+    own = ratings.where(F.col("userId") == F.lit(user_id))
+    return top_k(own, k).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def top_movies_titled(top_movies: DataFrame, movies: DataFrame) -> DataFrame:

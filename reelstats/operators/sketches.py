@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per film (HyperLogLog++, relative std. dev. ``rsd``)."""
+def approx_distinct_raters(ratings: DataFrame, log_size: int = 13) -> DataFrame:
+    """Estimated distinct raters per film, by HyperLogLog sketches of 2**``log_size`` cells.
+
+    The relative standard deviation is about 1.04 / sqrt(cells).  A film with few
+    raters has a sketch of a few bytes, so small films cost little to shuffle.
+    """
     return (ratings.where(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
             .groupBy("movieId")
-            .agg(F.approx_count_distinct("userId", rsd=rsd).cast("long").alias("est_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(log_size))).alias("est_users")))
 
 
 def approx_rating_median(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

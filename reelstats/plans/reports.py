@@ -7,6 +7,8 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ LOOKUP_USER_ID = 1
 AS_OF_CUTOFF = 1041379200  # 2003-01-01 00:00:00 UTC, epoch seconds
 PREVIEW_ROWS = 5
 
+_LOG = logging.getLogger(__name__)
 
 def _load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [tables.load(spark, data_dir, n) for n in names]
@@ -75,7 +78,8 @@ def top_movies_k(spark: SparkSession, data_dir: str, k: int = WIDE_TOP_K) -> Dat
 
 def user_top_count(spark: SparkSession, data_dir: str, user_id: int = LOOKUP_USER_ID) -> DataFrame:
     """One row: the number of ``top_movies`` rows of one user."""
-    return ranking.user_top_count(top_movies(spark, data_dir), user_id)
+    (ratings,) = _load(spark, data_dir, "ratings")
+    return ranking.user_top_count(ratings, user_id, TOP_K)
 
 
 def movie_top_raters(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -240,12 +244,18 @@ PREDICTION_CUTOFF = 1041379200  # 2003-01-01 00:00:00 UTC: train before, test fr
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted ratings for the later (user, film) pairs, learned from earlier ones."""
+    """Predicted ratings for the later (user, film) pairs, learned from earlier ones.
+
+    The test error is logged.
+    """
     (ratings,) = _load(spark, data_dir, "ratings")
     pairs = materialize(learning.whole_star_pairs(ratings))
     train, test = learning.time_split(pairs, PREDICTION_CUTOFF)
     mu, items, users = learning.fit_tuned(train)
-    return learning.predict(test, mu, items, users)
+    predictions = materialize(learning.predict(test, mu, items, users))
+    error = learning.root_mean_square_error(predictions, test).first()
+    _LOG.info("rating prediction: RMSE %s over %s test pairs", error.rmse, error.n_pairs)
+    return predictions
 
 
 def rating_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:

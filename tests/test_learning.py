@@ -81,3 +81,14 @@ def test_top_unseen_matches_brute_force(spark):
         for pos, (_, i) in enumerate(scored[:4], start=1):
             want[(u, pos)] = i
     assert got == want
+
+
+def test_equally_similar_films_share_a_rank(spark):
+    # Made-up films whose two ratings are all in the ratio 1 : 2, so all are equally like film 0.
+    rows = [(1, 0, 3.0, 1), (2, 0, 4.0, 1)]
+    for film in range(1, 41):
+        scale = 0.5 * (1 + film % 5)
+        rows += [(1, film, scale, 1), (2, film, 2 * scale, 1)]
+    df = spark.createDataFrame(rows, schemas.RATINGS)
+    found = similarity.similar_movies(df, k=5).where("movieId = 0").collect()
+    assert len(found) == 40 and {r.rank for r in found} == {1}

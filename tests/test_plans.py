@@ -43,8 +43,8 @@ def test_lookups_push_filters_into_the_scans(text_inputs):
     movies, ratings = text_inputs
     plan = plan_of(stats.movie_avg_lookup(stats.movie_ratings(movies, ratings), 1))
     assert plan.count("EqualTo(movieId,1)") == 2
-    plan = plan_of(ranking.user_top_count(ranking.top_k(ratings, 3), 1))
-    assert "EqualTo(userId,1)" in plan
+    plan = plan_of(ranking.user_top_count(ratings, 1))
+    assert plan.count("EqualTo(userId,1)") == 2
 
 
 def test_top_movies_ranks_from_partial_counts(text_inputs):
