@@ -22,9 +22,6 @@ _DEFAULTS = {
     # partition of the smaller side is below this size: no sort of the big side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.parquet.aggregatePushdown": "false",
-    # Streaming state on disk: it may outgrow an executor's memory.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
