@@ -271,3 +271,38 @@ SELECT r.userId, mg.genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating,
 FROM ratings r JOIN mg ON r.movieId = mg.movieId JOIN u ON r.userId = u.userId
 GROUP BY r.userId, mg.genre
 """
+
+USER_RATING_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT userId, movieId, timestamp,
+         coalesce(timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) > 1800, true) AS starts
+  FROM ratings WHERE userId IS NOT NULL),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY userId ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sitting
+  FROM marked)
+SELECT userId, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS n_ratings,
+       count(DISTINCT movieId) AS n_movies
+FROM numbered GROUP BY userId, sitting
+"""
+
+RATER_COHORT_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT userId, date_trunc('month', make_timestamp(timestamp * 1000000)) AS month
+  FROM ratings WHERE userId IS NOT NULL),
+cohorts AS (SELECT userId, min(month) AS joined FROM active GROUP BY userId),
+sizes AS (SELECT joined, count(*) AS cohort_size FROM cohorts GROUP BY joined)
+SELECT strftime(joined, '%Y-%m') AS cohort, CAST(date_diff('month', joined, month) AS INT) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(*) AS n_active
+FROM active JOIN cohorts USING (userId) JOIN sizes USING (joined) GROUP BY joined, month
+"""
+
+MOVIE_RATING_DRIFT_SQL = """
+WITH means AS (
+  SELECT movieId, date_trunc('quarter', make_timestamp(timestamp * 1000000)) AS q,
+         count(*) AS n_ratings, avg(rating) AS avg_rating
+  FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+  GROUP BY ALL)
+SELECT a.movieId, year(a.q) || '-Q' || quarter(a.q) AS quarter, a.n_ratings, a.avg_rating,
+       a.avg_rating - b.avg_rating AS change
+FROM means a LEFT JOIN means b ON a.movieId = b.movieId AND b.q = a.q - INTERVAL 3 MONTH
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import tables
-from reelstats.session import materialize
-from reelstats.operators import learning, quality, ranking, similarity, sketches, stats
+from reelstats.operators import activity, debiasing, films, learning, quality, ranking, similarity, sketches, stats
+from reelstats.session import materialize, work_dir
+from reelstats.sources.parquet import new_version, read_parquet, write_versioned
 
 # Parameters of the standard reports.
 TOP_K = 3
@@ -26,6 +27,7 @@ PREVIEW_ROWS = 5
 
 _LOG = logging.getLogger(__name__)
 
+
 def _load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [tables.load(spark, data_dir, n) for n in names]
 
@@ -102,7 +104,6 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> D
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating table exactly as stored, with its stored schema."""
-    from reelstats.sources.parquet import read_parquet
     return read_parquet(spark, tables.table_path(data_dir, "ratings"))
 
 
@@ -278,3 +279,34 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each film, the five films whose current ratings are most alike (cosine)."""
     (ratings,) = _load(spark, data_dir, "ratings")
     return similarity.similar_movies(quality.latest_rating_per_pair(ratings), k=5)
+
+
+def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sittings: rows at most half an hour apart, with their times, rows and films."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    return activity.user_rating_sessions(ratings)
+
+
+def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first rating and month since: cohort size and users still rating."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    return activity.rater_cohort_retention(ratings)
+
+
+def movie_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and quarter: mean rating and its change from the quarter before."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    return activity.movie_rating_drift(ratings)
+
+
+def debiased_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film: its rating level after allowing for harsh and generous raters."""
+    (ratings,) = _load(spark, data_dir, "ratings")
+    return debiasing.debiased_movie_scores(ratings)
+
+
+def merged_film_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics per film over all its catalogue ids; the mapping from id to film is written."""
+    movies, ratings = _load(spark, data_dir, "movies", "ratings")
+    mapping = write_versioned(films.film_ids(movies), work_dir(spark, "films"), "film_ids", new_version())
+    return films.merged_film_ratings(read_parquet(spark, mapping), ratings)

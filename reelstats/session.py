@@ -71,14 +71,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet in the shared folder and read it back.
 
-    For inputs that several later steps read (model fitting rounds, tuning
+    For inputs that several later steps read (fitting rounds, tuning
     candidates): they are computed once, and a lost executor re-reads the
-    checkpoint files instead of recomputing the whole lineage.
+    written rows instead of recomputing the whole lineage.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
