@@ -85,7 +85,7 @@ class WordEncoder:
                 line = " "  # encoded in one go
             words = line.split(" ") if line else []
             ids = list(map(known, words))
-            gaps = [(i, words[i]) for i, found in enumerate(ids) if found is None] if None in ids else []
+            gaps = [(i, words[i]) for i, found in enumerate(ids) if found is None]
             missing.update(word for _, word in gaps)
             rows.append((ids, gaps))
         if missing:
@@ -94,10 +94,10 @@ class WordEncoder:
         for text, (ids, gaps) in zip(texts, rows):
             for i, word in gaps:
                 ids[i] = self._ids[word]
-            if False in ids:
-                out += self._encode_all([text])
-            else:
+            try:
                 out.append(b"".join(ids)[self._line_feed if ids else 0 :])
+            except TypeError:  # holds False: a word not to be cut out
+                out += self._encode_all([text])
         return out
 
 
