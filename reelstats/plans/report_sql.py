@@ -278,7 +278,7 @@ WITH marked AS (
          coalesce(timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) > 1800, true) AS starts
   FROM ratings WHERE userId IS NOT NULL),
 numbered AS (
-  SELECT *, sum(starts::INT) OVER (PARTITION BY userId ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sitting
+  SELECT *, sum(starts::INT) OVER (PARTITION BY userId ORDER BY timestamp) AS sitting
   FROM marked)
 SELECT userId, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS n_ratings,
        count(DISTINCT movieId) AS n_movies

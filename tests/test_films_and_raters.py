@@ -84,3 +84,10 @@ def test_erased_users_leave_no_trace(spark, odd_dir, tmp_path):
             assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     with pytest.raises(RuntimeError):
         erasure.erase_users(spark, root, "20050101000000", ratings, users)
+
+
+def test_rows_of_one_moment_stay_in_one_sitting(spark):
+    # Made-up ratings: two rows at the very moment a new sitting starts.
+    rows = [(1, 10, 5.0, 1000), (1, 11, 4.0, 9000), (1, 12, 3.0, 9000)]
+    found = activity.user_rating_sessions(spark.createDataFrame(rows, schemas.RATINGS)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1000, 1000, 1, 1), (1, 9000, 9000, 2, 2)]
