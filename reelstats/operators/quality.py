@@ -7,6 +7,8 @@ repeated and re-rated pairs, and counts of each kind of problem.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,27 +69,24 @@ def latest_catalogue_entry(parsed_movies: DataFrame) -> DataFrame:
     return latest.select("movieId", "_e.title", "_e.genres", "_e.line_no")
 
 
-def _excess_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row: rows minus distinct ``keys`` combinations (nulls equal)."""
+def _excess_rows(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """One row with column ``name``: rows minus distinct ``keys`` combinations (nulls equal)."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("n")))
+            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias(name)))
 
 
-def _report(parts: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Union of one-value DataFrames into (check_name, n_rows) rows, in order."""
-    out = None
-    for name, part in parts:
-        row = part.select(F.lit(name).alias("check_name"), F.col("n").cast("long").alias("n_rows"))
-        out = row if out is None else out.unionByName(row)
-    return out
+def _report(parts: list[DataFrame]) -> DataFrame:
+    """One (check_name, n_rows) row per column of the one-row ``parts``."""
+    rows = [part.unpivot([], part.columns, "check_name", "n_rows") for part in parts]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def ratings_validation_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Eight (check_name, n_rows) counts of problems in the rating table.
 
     All checks derive from one aggregate of the table by distinct row (with
-    its multiplicity), so the rating table is scanned and shuffled once; the
-    other branches reuse that exchange.
+    its multiplicity), so the rating table is scanned and shuffled once.  Three
+    passes read that exchange: row by row, per film and per (user, film).
     """
     by_row = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("_n"))
     n, r = F.col("_n"), F.col("rating")
@@ -103,21 +102,17 @@ def ratings_validation_report(ratings: DataFrame, movies: DataFrame) -> DataFram
         rows_where(r.isNotNull() & ~F.isnan(r) & ~r.isin(1.0, 2.0, 3.0, 4.0, 5.0)).alias("off_scale"),
         F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"),
     )
-    names = ["null_user", "null_movie", "null_rating", "nan_rating", "off_scale"]
-    parts = [(name, row_checks.select(F.col(name).alias("n"))) for name in names]
     # Conditional sums rather than filters: a filter on grouping columns would be
     # pushed below the shared aggregate and give each branch its own scan.
     ids = movies.select("movieId").where(F.col("movieId").isNotNull()).distinct()
     per_movie = by_row.groupBy("movieId").agg(F.sum("_n").alias("_n"))
     unknown = per_movie.join(ids, on="movieId", how="left_anti").agg(
-        F.coalesce(F.sum(F.when(F.col("movieId").isNotNull(), F.col("_n"))), F.lit(0)).alias("n"))
-    parts.append(("unknown_movie", unknown))
-    parts.append(("repeated_row", row_checks.select(F.col("repeated_row").alias("n"))))
+        F.coalesce(F.sum(F.when(F.col("movieId").isNotNull(), F.col("_n"))), F.lit(0)).alias("unknown_movie"))
     per_pair = by_row.groupBy("userId", "movieId").agg(F.sum("_n").alias("_n"))
     both_ids = F.col("userId").isNotNull() & F.col("movieId").isNotNull()
-    parts.append(("repeated_pair", per_pair.agg(
-        F.coalesce(F.sum(F.when(both_ids, F.col("_n") - 1)), F.lit(0)).alias("n"))))
-    return _report(parts)
+    repeated = per_pair.agg(
+        F.coalesce(F.sum(F.when(both_ids, F.col("_n") - 1)), F.lit(0)).alias("repeated_pair"))
+    return _report([row_checks, unknown, repeated])
 
 
 def catalogue_validation_report(movies: DataFrame) -> DataFrame:
@@ -134,11 +129,8 @@ def catalogue_validation_report(movies: DataFrame) -> DataFrame:
         F.count(F.when(no_year, 1)).alias("no_year"),
         F.count(F.when(t != F.trim(t), 1)).alias("padded_title"),
     )
-    parts = [("duplicate_id", _excess_rows(movies, ["movieId"])),
-             ("repeated_row", _excess_rows(movies, movies.columns))]
-    parts += [(n, row_checks.select(F.col(n).alias("n"))) for n in
-              ["null_genres", "no_genres_listed", "unknown_genre", "no_year", "padded_title"]]
-    return _report(parts)
+    return _report([_excess_rows(movies, ["movieId"], "duplicate_id"),
+                    _excess_rows(movies, movies.columns, "repeated_row"), row_checks])
 
 
 def _same(a, b):
