@@ -46,12 +46,13 @@ def run(spark: SparkSession, data_dir: str, output_root: str, version: str | Non
 
     A missing input fails at the read, before anything is written.  With
     ``dry_run`` the plans are built and analysed but nothing is written.
+    Rating text is parsed once, to a typed table that both outputs read.
     """
     movies, ratings = delimited.read_inputs(spark, data_dir)
-    outputs = build_outputs(movies, ratings)
     if dry_run:
+        build_outputs(movies, ratings)
         return {}
-    return write_outputs(outputs, output_root, version or new_version())
+    return write_outputs(build_outputs(movies, session.materialize(ratings)), output_root, version or new_version())
 
 
 def movie_ratings_job(spark: SparkSession, data_dir: str, output_root: str,
