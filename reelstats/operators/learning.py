@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelstats.functions.blocks import block_count, block_of
 from reelstats.operators import quality
+from reelstats.session import materialize
 
 STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
@@ -121,30 +123,27 @@ def prediction_error(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def top_unseen(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int,
-               user_block: int = 1024, item_block: int = 1024) -> DataFrame:
+               user_block: int = 4096, item_block: int = 1024) -> DataFrame:
     """Exact top-``k`` unseen films per user by factor score, in tiles.
 
     ``user_factors`` / ``item_factors`` hold (id, features); ``seen`` holds
-    (userId, movieId) pairs to exclude.  Users and films are cut into blocks;
+    (userId, movieId) pairs to exclude.  Users and films are dealt to blocks by hash;
     each (user block, film block) tile is scored with one matrix product in a
     task, seen films are masked, and each user's best ``k`` of the tile are
     kept (ties by film id).  The best ``k`` over all tiles of a user are then
-    the exact answer.  Blocks are replicated by exploding the list of the
-    other side's block ids, so no join pairs up whole tables.
+    the exact answer.  Each row is copied once per block of the other side, so
+    no join pairs up whole tables.
     """
-    users = user_factors.select(F.col("id").cast("long").alias("key"), "features",
-                                F.floor(F.col("id") / user_block).alias("ub"))
-    items = item_factors.select(F.col("id").cast("long").alias("key"), "features",
-                                F.floor(F.col("id") / item_block).alias("ib"))
-    item_blocks = items.agg(F.collect_set("ib")).scalar()
-    user_blocks = users.agg(F.collect_set("ub")).scalar()
+    n_ub, n_ib = block_count(user_factors.count(), user_block), block_count(item_factors.count(), item_block)
+    users = user_factors.select(F.col("id").cast("long").alias("key"), "features", block_of("id", n_ub).alias("ub"))
+    items = item_factors.select(F.col("id").cast("long").alias("key"), "features", block_of("id", n_ib).alias("ib"))
+    user_blocks, item_blocks = (F.sequence(F.lit(0), F.lit(n - 1)) for n in (n_ub, n_ib))
     tiles = (users.select(F.lit("u").alias("kind"), "key", "features", "ub",
                           F.explode(item_blocks).alias("ib"))
              .unionByName(items.select(F.lit("i").alias("kind"), "key", "features",
                                        F.explode(user_blocks).alias("ub"), "ib")))
     marks = seen.select(F.col("userId").alias("u"), F.col("movieId").alias("m"),
-                        F.floor(F.col("userId") / user_block).alias("ub"),
-                        F.floor(F.col("movieId") / item_block).alias("ib")).distinct()
+                        block_of("userId", n_ub).alias("ub"), block_of("movieId", n_ib).alias("ib")).distinct()
 
     def best_of_tile(factors, excluded):
         # Defined here so that it travels with the task by value.
@@ -185,16 +184,43 @@ def top_unseen(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame
             .select("userId", "movieId", "score", F.col("rank").cast("int").alias("rank")))
 
 
+def dense_index(rows: DataFrame, column: str, buckets: int = 1024) -> DataFrame:
+    """(``column``, index): the distinct non-null ids numbered from 0 without gaps.
+
+    Ids are numbered within hash buckets and each bucket starts where the one
+    before it ends, so no task orders all ids and a recomputed task gives the
+    same numbers.
+    """
+    ids = (rows.select(column).where(F.col(column).isNotNull()).distinct()
+           .withColumn("_bucket", block_of(column, buckets)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(column)) - 1
+    return (ids.withColumn("_place", place).join(starts, "_bucket")
+            .select(column, (F.col("_start") + F.col("_place")).cast("int").alias("index")))
+
+
 def als_recommendations(pairs: DataFrame, seen: DataFrame, k: int = 10, rank: int = 10,
                         max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
     """For each user, the ``k`` films not in ``seen`` with the highest ALS score.
 
     The factor model is Spark ML's ALS, trained on ``pairs`` (userId, movieId,
     rating); scoring and the exclusion of seen films run in ``top_unseen``.
+    ALS takes 32-bit ids only, so users and films are numbered for the training.
     """
     from pyspark.ml.recommendation import ALS
 
-    model = ALS(userCol="userId", itemCol="movieId", ratingCol="rating", rank=rank,
+    users, films = (materialize(dense_index(pairs, column)) for column in ("userId", "movieId"))
+    numbered = (pairs.join(users.withColumnRenamed("index", "user"), "userId")
+                .join(films.withColumnRenamed("index", "film"), "movieId").select("user", "film", "rating"))
+    model = ALS(userCol="user", itemCol="film", ratingCol="rating", rank=rank,
                 maxIter=max_iter, regParam=reg, seed=seed, coldStartStrategy="drop",
-                nonnegative=False).fit(pairs.select("userId", "movieId", "rating"))
-    return top_unseen(model.userFactors, model.itemFactors, seen, k)
+                nonnegative=False).fit(numbered)
+
+    def with_ids(factors: DataFrame, index: DataFrame, column: str) -> DataFrame:
+        return (factors.join(index, factors["id"] == index["index"])
+                .select(F.col(column).alias("id"), "features"))
+
+    return top_unseen(with_ids(model.userFactors, users, "userId"),
+                      with_ids(model.itemFactors, films, "movieId"), seen, k)

@@ -92,3 +92,20 @@ def test_equally_similar_films_share_a_rank(spark):
     df = spark.createDataFrame(rows, schemas.RATINGS)
     found = similarity.similar_movies(df, k=5).where("movieId = 0").collect()
     assert len(found) == 40 and {r.rank for r in found} == {1}
+
+
+def test_recommendations_take_64_bit_ids(spark):
+    # Made-up raters and films with ids far beyond 32 bits; everyone has left out one film.
+    big = 1 << 40
+    rows = [(big * u, big * m + 7, float(1 + (u * m) % 5)) for u in range(1, 9) for m in range(1, 7) if m != 1 + u % 6]
+    pairs = spark.createDataFrame(rows, "userId long, movieId long, rating float")
+    recs = learning.als_recommendations(pairs, pairs, k=3, max_iter=2)
+    assert {(r.userId, r.movieId, r["rank"]) for r in recs.collect()} == {
+        (big * u, big * (1 + u % 6) + 7, 1) for u in range(1, 9)}
+
+
+def test_dense_index_has_no_gaps(spark):
+    rows = spark.createDataFrame([(i * 10**12 - 5,) for i in range(300)] * 2 + [(None,)], "id long")
+    index = learning.dense_index(rows, "id", buckets=7).collect()
+    assert sorted(r["index"] for r in index) == list(range(300))
+    assert len({r.id for r in index}) == 300
