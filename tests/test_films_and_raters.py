@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats import schemas, tables
-from reelstats.operators import debiasing, films, quality
+from reelstats.operators import activity, debiasing, films, quality
 from reelstats.plans import batch_job, erasure, release
 from reelstats.sources import delimited
 from reelstats.sources.parquet import read_parquet
