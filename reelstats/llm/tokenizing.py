@@ -67,35 +67,30 @@ class WordEncoder:
             self._ids.update((word, ids[a:b]) for word, a, b in zip(group, cuts, cuts[1:]))
 
     def _find(self, words: set[str]) -> None:
-        if len(self._ids) + len(words) > _CACHED_WORDS:
+        """Have the ids of all these words at hand."""
+        new = words.difference(self._ids)
+        if len(self._ids) + len(new) > _CACHED_WORDS:
             self._ids, self._older = dict(self._marks), self._ids
-        older = {w: ids for w in words if (ids := self._older.get(w)) is not None}
+            new = words.difference(self._ids)
+        older = {w: ids for w in new if (ids := self._older.get(w)) is not None}
         self._ids.update(older)
-        self._learn([w for w in words if w not in older])
+        self._learn([w for w in new if w not in older])
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text (null: none)."""
-        rows, missing = [], set()
-        known = self._ids.get
+        rows = []
         for text in texts:
             line = "\n" + text.replace("\n", " \n") if text else ""
             if not _KEEP_MARKS.search(line):
                 line = line.replace(", ", " \x01 ").replace(". ", " \x02 ")
             elif "\x01" in line or "\x02" in line:
                 line = " "  # encoded in one go
-            words = line.split(" ") if line else []
-            ids = list(map(known, words))
-            gaps = [(i, words[i]) for i, found in enumerate(ids) if found is None]
-            missing.update(word for _, word in gaps)
-            rows.append((ids, gaps))
-        if missing:
-            self._find(missing)
+            rows.append(line.split(" ") if line else [])
+        self._find(set().union(*rows))
         out: list[bytes] = []
-        for text, (ids, gaps) in zip(texts, rows):
-            for i, word in gaps:
-                ids[i] = self._ids[word]
+        for text, words in zip(texts, rows):
             try:
-                out.append(b"".join(ids)[self._line_feed if ids else 0 :])
+                out.append(b"".join(map(self._ids.__getitem__, words))[self._line_feed if words else 0 :])
             except TypeError:  # holds False: a word not to be cut out
                 out += self._encode_all([text])
         return out
