@@ -21,8 +21,14 @@ from reelstats.llm.tokenizing import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text and those most likely in no language."""
-    found = identify_languages(document_records(docs), fit_on_labelled(docs))
+    """Drop documents without text and those most likely in no language.
+
+    If no document names its language, nothing tells text from noise, and all text stays.
+    """
+    model = fit_on_labelled(docs)
+    if not model.languages:
+        return docs.where(F.length(F.trim("text")) > 0)
+    found = identify_languages(document_records(docs), model)
     return docs.join(found.where("language is null").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

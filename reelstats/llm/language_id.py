@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.common import read_table, saved, text_slices
 
-#: Labelled documents that the trigram model is fitted on, and characters taken of each.
+#: Labelled documents of each language that the trigram model is fitted on, and characters taken of each.
 FIT_DOCS = 4000
 FIT_CHARS = 5000
 #: Trigrams overlap, so each counts for less than independent evidence would.
@@ -59,12 +59,21 @@ class TrigramModel:
         return np.where(np.array([bool(e.strip()) for e in encoded])[:, None], sums, 0.0)
 
 
-def fit_trigrams(rows: Iterable[tuple[str, str]]) -> TrigramModel:
-    """Fit on (language, text) pairs."""
+def count_trigrams(rows: Iterable[tuple[str, str]]) -> dict[str, np.ndarray]:
+    """How often each bucket occurs in each language of (language, text) pairs."""
     counts: dict[str, np.ndarray] = {}
     for language, text in rows:
         seen = np.bincount(trigram_buckets(b" " + text.encode("utf-8", "surrogatepass") + b"  "), minlength=_BUCKETS)
         counts[language] = counts.get(language, 0) + seen
+    return counts
+
+
+def fit_trigrams(rows: Iterable[tuple[str, str]]) -> TrigramModel:
+    """Fit on (language, text) pairs."""
+    return _fit(count_trigrams(rows))
+
+
+def _fit(counts: dict[str, np.ndarray]) -> TrigramModel:
     languages = tuple(sorted(counts))
     weights = [np.log((counts[k] + 0.1) / (counts[k].sum() + 0.1 * _BUCKETS)) for k in languages]
     # Text in no language: every trigram of the printable ASCII letters and gap alike.
@@ -72,12 +81,38 @@ def fit_trigrams(rows: Iterable[tuple[str, str]]) -> TrigramModel:
     return TrigramModel(languages, np.stack(weights))
 
 
+def _code(declared: Column) -> Column:
+    """Language code in lower case without region or script; empty if there is none."""
+    code = F.lower(F.regexp_extract(F.coalesce(declared, F.lit("")), "^[A-Za-z]+", 0))
+    return F.when(code == NONE, "").otherwise(code)
+
+
+def _count_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = ((r["language"], r["text"]) for batch in batches for r in batch.to_pylist())
+    for language, counts in count_trigrams(pairs).items():
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())],
+            ["language", "bucket", "n"])
+
+
 def fit_on_labelled(docs: DataFrame) -> TrigramModel:
-    """Fit on about ``FIT_DOCS`` random rows with ``lang`` and ``text``."""
-    labelled = docs.where("lang is not null and text is not null")
-    share = min(1.0, 1.2 * FIT_DOCS / max(1, docs.count()))
-    rows = labelled.select("lang", F.substring("text", 1, FIT_CHARS).alias("text")).sample(share, seed=5).limit(FIT_DOCS)
-    return fit_trigrams((r.lang, r.text) for r in rows.collect())
+    """Fit on about ``FIT_DOCS`` random rows of every language in ``lang``.
+
+    ``docs`` needs ``doc_id``, ``lang`` and ``text``.  Languages with fewer rows are
+    taken whole, so none is missing from the model however rare it is.
+    """
+    labelled = docs.select("doc_id", _code(F.col("lang")).alias("language"), "text").where("language != '' and text is not null")
+    shares = labelled.groupBy("language").agg((F.lit(float(FIT_DOCS)) / F.count("*")).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    sample = (labelled.join(F.broadcast(shares), "language").where(drawn)  # a row per language
+              .select("language", F.substring("text", 1, FIT_CHARS).alias("text")))
+    found = (sample.mapInArrow(_count_sample, "language string, bucket int, n long")
+             .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    names = found["language"].combine_chunks().dictionary_encode()
+    counts = np.zeros((len(names.dictionary), _BUCKETS), np.int64)
+    counts[names.indices.to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return _fit(dict(zip(names.dictionary.to_pylist(), counts)))
 
 
 def _score(model: TrigramModel):
@@ -104,14 +139,16 @@ def identify_languages(records: DataFrame, model: TrigramModel) -> DataFrame:
     and ``suffix`` (the levels above the host), any of which may be null; its other
     columns are returned, with ``language`` (null if the text is most likely in no
     language, or empty), ``confidence`` (its probability) and ``text_language``
-    (from the text alone).  Extra columns may have any other names.
+    (from the text alone).  The model cannot tell a language it does not know from
+    none, so a text that it places in none keeps a declared language of that sort.
+    Extra columns may have any other names.
     """
     n = len(model.languages) + 1
     names = F.array(*[F.lit(x) for x in (*model.languages, NONE)])
     evidence = ("text", "declared", "host", "domain", "suffix")
     kept = [c for c in records.columns if c not in evidence]
     row = F.struct(*[records[c] for c in kept],
-                   F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), "^[A-Za-z]+", 0)).alias("declared"),
+                   _code(F.col("declared")).alias("declared"),
                    *[F.coalesce(c, F.lit("")).alias(c) for c in evidence[2:]],
                    (F.length(F.trim(F.coalesce("text", F.lit("")))) > 0).alias("has_text"))
     rows = records.select(row.alias("row"), "text")
@@ -149,10 +186,12 @@ def identify_languages(records: DataFrame, model: TrigramModel) -> DataFrame:
                       lambda a, b: a + b)
     joined = scored.join(hosts, (F.col("row.host") == F.col("_host")) & (F.col("row.domain") == F.col("_domain"))
                          & (F.col("row.suffix") == F.col("_suffix")), "left")
+    foreign = (F.col("row.declared") != "") & ~F.col("row.declared").isin(*model.languages)
     return (joined.withColumn("all", _normalised(logs)).withColumn("confidence", F.array_max("all"))
             .withColumn("language", F.element_at(names, F.array_position("all", F.col("confidence")).cast("int")))
             .select(*[F.col("row")[c].alias(c) for c in kept],
-                    F.when(F.col("row.has_text") & (F.col("language") != NONE), F.col("language")).alias("language"),
+                    F.when(F.col("row.has_text"), F.when(F.col("language") != NONE, F.col("language")).when(foreign, F.col("row.declared")))
+                    .alias("language"),
                     F.when(F.col("row.has_text"), F.col("confidence")).alias("confidence"),
                     F.when(F.col("row.has_text"), F.col("guess")).alias("text_language")))
 

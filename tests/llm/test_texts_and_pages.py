@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import corpus_pipeline
 from reelstats.llm import language_id, mixing, personal_data, warc
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -68,6 +69,24 @@ def test_language_of_held_out_documents(spark, small_dir):
     assert right >= 0.97 * held_out.count()
 
 
+def test_texts_in_rare_unknown_or_unnamed_languages_stay(spark, monkeypatch):
+    # Invented languages with letters of their own; the rare one comes last.
+    monkeypatch.setattr(language_id, "FIT_DOCS", 50)
+    rng = random.Random(3)
+    def words(letters):
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
+    rows = [(i, words("abcde"), "aa") for i in range(400)] + [(400 + i, words("vwxyz"), "CC-x") for i in range(3)]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, lang string, source string")
+    model = language_id.fit_on_labelled(docs)
+    assert model.languages == ("aa", "cc")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 403
+    common = language_id.fit_on_labelled(docs.where("lang = 'aa'"))
+    found = language_id.identify_languages(language_id.document_records(docs), common).where("doc_id >= 400")
+    assert [r.language for r in found.collect()] == ["cc"] * 3
+    unnamed = docs.withColumn("lang", language_id.F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unnamed, "").count() == 403
+
+
 def test_mixture_stays_within_a_block_of_its_weights(spark):
     weights = {"a": 7, "b": 2, "c": 1, None: 3}
     rows = [(i, "abcd"[i % 4] if i % 9 else None, "t", "x") for i in range(4000)]
