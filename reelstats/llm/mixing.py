@@ -7,6 +7,10 @@ placed before slot ceil((k + 1) * W / w).  The released block with the earliest
 deadline takes each slot, so that at any slot a source is less than one block
 away from its exact share.  The slots repeat after W, so one period is
 scheduled and every block's slot follows from its number.
+
+Sources too small for whole slots of a period share a class.  In it, a document
+comes at a random moment of the stretch that it fills in its source, measured in
+characters per weight, so that each source has its own share there as well.
 """
 
 from __future__ import annotations
@@ -14,30 +18,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.common import read_table
+from reelstats.llm.common import read_table, saved
 
 #: Characters of one block.
 BLOCK_CHARS = 1 << 16
 #: Documents that one task orders.
 TASK_DOCS = 20_000
-#: Sources with a weight of their own; smaller ones share one.
-MOST_SOURCES = 200
+#: Slots of a period from which a source has a class of its own; rounding changes its share by 5 % at most.
+LEAST_SLOTS = 10
+#: Power of a source's number of documents that its weight follows.
+POWER = 0.5
+#: Steps in which the shared class's progress is added up, for each doubling of the moment.
+STEPS = 16
 
 
-def source_weights(docs: DataFrame, period: int = 1000, power: float = 0.5,
-                   most_sources: int = MOST_SOURCES) -> dict[str | None, int]:
+def source_weights(docs: DataFrame, period: int = 1000, power: float = POWER) -> dict[str | None, int]:
     """Integer weights in proportion to each source's number of documents to a power.
 
     A power below 1 gives small sources more than their share of the documents.
-    Only the ``most_sources`` largest sources get a weight; the key None holds the
-    weight of all other rows.  The weights add up to about ``period``.
+    Sources with a share of at least ``LEAST_SLOTS`` of ``period`` are named; the
+    key None holds the weights of all others together.  All add up to about ``period``.
     """
-    counts = docs.groupBy("source").agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    largest = {r.source: r.n for r in counts.where("source is not null")
-               .orderBy(F.desc("n"), "source").limit(most_sources).collect()}
-    shares = {s: n**power for s, n in largest.items()} | {None: max(1, total - sum(largest.values())) ** power}
-    return {s: max(1, round(period * x / sum(shares.values()))) for s, x in shares.items()}
+    counts = docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
+    total = counts.agg(F.sum("weight")).first()[0] or 1.0
+    large = counts.where(F.col("source").isNotNull() & (F.col("weight") * period >= LEAST_SLOTS * total))
+    shares = {r.source: r.weight / total for r in large.collect()}  # at most period / LEAST_SLOTS rows
+    return {s: max(1, round(period * x)) for s, x in (shares | {None: 1 - sum(shares.values())}).items()}
 
 
 def period_schedule(spark: SparkSession, weights: list[int]) -> DataFrame:
@@ -62,15 +68,38 @@ def period_schedule(spark: SparkSession, weights: list[int]) -> DataFrame:
     return spark.range(1).select(F.posexplode(order).alias("place", "slot")).select("slot.*", "place")
 
 
+def _shared_position(sources: DataFrame, moment: Column) -> Column:
+    """Characters of the shared class before a moment; exact at the steps, straight between.
+
+    ``sources`` has the ``total`` size and ``weight`` of each source in the class.  A
+    source goes on by its weight until it has run out.
+    """
+    def step_of(at: Column) -> Column:
+        return F.floor(F.log2(at) * STEPS)
+
+    ends = (sources.groupBy(step_of(F.col("total") / F.col("weight")).alias("step"))
+            .agg(F.sum("total").alias("total"), F.sum("weight").alias("weight")).collect())
+    if not ends:
+        return F.lit(0).cast("long")
+    first, last = min(r.step for r in ends), max(r.step for r in ends)
+    edges = [0.0] + [2 ** (k / STEPS) for k in range(first, last + 2)]
+    passed = [0.0] + [sum(r.total if r.step < k else r.weight * 2 ** (k / STEPS) for r in ends) for k in range(first, last + 2)]
+    slopes = [(q - p) / (b - a) for a, b, p, q in zip(edges, edges[1:], passed, passed[1:])]
+    starts = [p - s * a for a, p, s in zip(edges, passed, slopes)]
+    at = (F.least(F.greatest(step_of(moment), F.lit(first - 1)), F.lit(last)) - first + 1).cast("int")
+    return F.floor(F.array(*map(F.lit, starts))[at] + F.array(*map(F.lit, slopes))[at] * moment)
+
+
 def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_size: int = BLOCK_CHARS,
                 size: Column | None = None) -> DataFrame:
     """Give every document its place in a mixture of sources with target weights.
 
     ``docs`` needs ``doc_id`` and ``source``, and ``text`` unless ``size`` says how
     much a row counts.  ``weights`` holds positive integers by source; rows of
-    other sources and without one go by the weight of the key None (1 if absent).
+    other sources and without one go by the weight of the key None (1 if absent),
+    which these sources share by their numbers of documents to the power ``POWER``.
     Returns ``doc`` (the whole row), ``class``, ``block``, ``slot`` and ``position``
-    (where the row begins in its source); sorting by ``slot`` and ``position`` gives
+    (where the row begins in its class); sorting by ``slot`` and ``position`` gives
     the mixture.  No row is dropped: once a source runs out, the others go on by
     their slots.  An empty table gives an empty result.
     """
@@ -85,19 +114,29 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_size: int
         class_of = F.coalesce(numbers[F.col("source")], class_of)
     n_parts = max(16, -(-docs.count() // TASK_DOCS))
     key = F.xxhash64("doc_id")
+    source = F.when(class_of == len(named), F.concat(F.lit("="), F.col("source").cast("string")))
     rows = docs.select(
-        class_of.alias("class"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_parts)).cast("int").alias("part"),
+        class_of.alias("class"), F.coalesce(source, F.lit("")).alias("source"),
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_parts)).cast("int").alias("part"),
         key.alias("key"), F.col("doc_id").alias("id"),
         F.greatest(F.lit(1), F.coalesce(size if size is not None else F.length("text"), F.lit(0))).cast("long").alias("size"),
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     # Running sizes within parts of a source, plus the parts before: no source is ordered by one task.
-    parts = rows.groupBy("class", "part").agg(F.sum("size").alias("part_size"))
-    before = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("class", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("base"))
-    within = Window.partitionBy("class", "part").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("class", "source")
+    before = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = saved(rows.groupBy("class", "source", "part").agg(F.sum("size").alias("part_size"), F.count("*").alias("n"))
+                  .select("class", "source", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("base"),
+                          F.sum("part_size").over(own).alias("total"),
+                          F.pow(F.sum("n").over(own), F.lit(POWER)).alias("weight")), "mixture-parts")
+    within = Window.partitionBy("class", "source", "part").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
+    chance = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1 << 30)) / (1 << 30)
+    sharing = parts.where((F.col("class") == len(named)) & (F.col("base") == 0))  # a row per source
     placed = (rows.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(parts, ["class", "part"])
+              .join(parts, ["class", "source", "part"])
               .withColumn("position", F.col("base") + F.col("within"))
+              .withColumn("moment", (F.col("position") + chance * F.col("size")) / F.col("weight"))
+              .withColumn("position", F.when(F.col("class") < len(named), F.col("position"))
+                          .otherwise(_shared_position(sharing, F.col("moment"))))
               .withColumn("block", F.floor(F.col("position") / block_size))
               .withColumn("share", F.array(*[F.lit(w).cast("long") for w in shares])[F.col("class")])
               .withColumn("turn", F.col("block") % F.col("share")))
@@ -110,7 +149,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_size: int
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, int]) -> DataFrame:
     """The rows of ``docs`` themselves, ordered by their place in the mixture."""
     mixed = mix_sources(docs, weights)
-    return mixed.repartitionByRange("slot", "position").sortWithinPartitions("slot", "position").select("doc.*")
+    place = ("slot", "position", "doc.doc_id")
+    return mixed.repartitionByRange(*place).sortWithinPartitions(*place).select("doc.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,19 @@ def test_mixture_stays_within_a_block_of_its_weights(spark):
     assert math.isclose(sum(mixing.source_weights(docs).values()), 1000, rel_tol=0.01)
 
 
+def test_any_number_of_small_sources_gets_its_share(spark):
+    # Weights by the root of the size: 400 times 2, 100 times 8, and 100.
+    sources = [f"small{i}" for i in range(400) for _ in range(4)] + [f"medium{i}" for i in range(100) for _ in range(64)]
+    docs = spark.createDataFrame(list(enumerate(sources + ["large"] * 10_000)), "doc_id long, source string")
+    weights = mixing.source_weights(docs)
+    assert weights == {"large": 59, None: 941}
+    mixed = mixing.mix_sources(docs, weights, block_size=5, size=mixing.F.lit(1))
+    order = [r.kind for r in mixed.orderBy("slot", "position").select(mixing.F.regexp_extract("doc.source", "[a-z]+", 0).alias("kind")).collect()]
+    assert len(order) == 18_000
+    for kind, share in (("small", 800), ("medium", 800), ("large", 100)):
+        assert math.isclose(order[:1700].count(kind), share, rel_tol=0.1)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>page é</p>" * 200
     pages = [(1, "http://x.example/1", long), (5, "http://x.example/5", long), (9, None, long), (2, "http://x.example/\r\nA: b", "short"),
