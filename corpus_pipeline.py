@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.common import read_table, saved
 from reelstats.llm.language_id import document_records, fit_on_labelled, identify_languages
-from reelstats.llm.mixing import in_mixed_order, source_weights
+from reelstats.llm.mixing import by_place, mix_sources, source_weights
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.packing import pack_documents, piece_digests
 from reelstats.llm.personal_data import redact
@@ -44,13 +44,17 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the rows in the order of a mixture that lifts small sources."""
-    return in_mixed_order(docs, source_weights(docs))
+    """Add each row's ``slot`` and ``position`` in a mixture that lifts small sources.
+
+    Files are not read back in the order in which they were written, so the place
+    has to be in the rows.
+    """
+    return mix_sources(docs, source_weights(docs)).select("doc.*", "slot", "position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048."""
-    return piece_digests(pack_documents(docs, tokenizer_file("word_bpe_49k.json")))
+    """Pack the tokens of all documents into sequences of 2048, numbered along the mixture."""
+    return piece_digests(pack_documents(by_place(docs), tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

@@ -146,11 +146,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_size: int
         "position")
 
 
+def by_place(docs: DataFrame) -> DataFrame:
+    """Rows with ``doc_id``, ``slot`` and ``position`` in the order of the mixture, across partitions too."""
+    place = ("slot", "position", "doc_id")
+    return docs.repartitionByRange(*place).sortWithinPartitions(*place)
+
+
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, int]) -> DataFrame:
     """The rows of ``docs`` themselves, ordered by their place in the mixture."""
-    mixed = mix_sources(docs, weights)
-    place = ("slot", "position", "doc.doc_id")
-    return mixed.repartitionByRange(*place).sortWithinPartitions(*place).select("doc.*")
+    return by_place(mix_sources(docs, weights).select("doc", "slot", "position", "doc.doc_id")).select("doc.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelstats.llm import packing, token_files
 from reelstats.llm.token_counts import PieceCounter, count_tokens
 from reelstats.llm.tokenizing import WordEncoder, tokenizer_file
@@ -58,6 +59,27 @@ def test_packing_keeps_every_id_once(spark):
         assert ends[-1] <= 64 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_sequences_follow_the_mixture_across_files(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"s{i % 3}", "word " * 100) for i in range(900)], "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    want = [r.doc_id for r in mixed.orderBy("slot", "position", "doc_id").collect()]
+    place = {doc_id: i for i, doc_id in enumerate(want)}
+    folder = str(tmp_path / "mixed")
+    # Later stretches of the mixture lie in larger files, which are read first.
+    for start, end in ((0, 50), (50, 250), (250, 900)):
+        mixed.where(mixed.doc_id.isin(want[start:end])).coalesce(1).write.mode("append").parquet(folder)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several tasks for little data
+    try:
+        rows = corpus_pipeline.pack(spark, spark.read.parquet(folder), "").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = {}
+    for r in rows:
+        parts.setdefault(r.sequence_id >> 36, set()).add(place[r.doc_id])
+    met = [sorted(parts[k]) for k in sorted(parts)]
+    assert len(met) > 1 and [i for part in met for i in part] == list(range(900))
+
+
 def test_packer_prefers_windows_that_it_can_close():
     packer = packing.Packer(8)
     for doc_id, n in enumerate([5, 3, 6, 2, 20]):
