@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers that match fixed patterns
 are the seeds.  The two words before a seed form a context.  Contexts and the
 values found in them make up a graph that is scored in turns: a context is as
 reliable as the share of its values known to be of one kind, and a value is as
-likely of that kind as its reliable contexts say together.  Values that only a
-reliable context gives away are added to the spans.
+likely of that kind as the contexts that can be judged say on average.  Unseen
+values are added to the spans where they stand in a reliable context, and
+elsewhere if their other contexts do not speak against it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LEAST_SEEDS = 5
 #: Reliability from which contexts count and values are added.
 CONFIDENT = 0.8
 TURNS = 3
+#: Characters of the longest valid e-mail address; other identifiers are shorter.
+LONGEST = 320
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -34,6 +37,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 #: What may be an identifier: a word with a digit or an at sign.
 _CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+#: Numbers that name nobody: dates, decimals and grouped thousands.
+_PLAIN = re.compile(r"(?:19|20)[0-9]{2}[-/.][0-9]{1,2}[-/.][0-9]{1,2}(?![0-9])|[0-9]{1,2}[-/.][0-9]{1,2}[-/.](?:19|20)[0-9]{2}(?![0-9])"
+                    r"|[0-9]+[.,][0-9]+$|[0-9]{1,3}(?:,[0-9]{3})+")
+_ADDRESS = re.compile(r"(?=.*[A-Za-z]).+(?:@|\.|[(\[{]at[)\]}]).", re.I)
+_IPV6 = re.compile(r"[0-9A-Fa-f:.]*(?:::|(?::[0-9A-Fa-f]+){7})[0-9A-Fa-f:.]*")
 _EDGES = "\"'()[]{}<>.,;:!?"
 #: Characters searched for the words before a value.
 _CONTEXT_CHARS = 80
@@ -78,10 +86,22 @@ def _context(text: str, start: int) -> str:
     return " ".join(words)
 
 
-def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int | None, int, int, str, str]]:
-    """Kind (None: unknown), start, end, value and context of possible identifiers."""
+def possible_kinds(value: str) -> int:
+    """Kinds that an unseen value may be of by its form, as bits."""
+    if len(value) > LONGEST:
+        return 0
+    if _IPV6.fullmatch(value):
+        return 1 << 1
+    digits = sum(map(str.isdigit, value))
+    if digits >= 7 and sum(map(str.isalpha, value)) <= 4 and "@" not in value:
+        return 0 if _PLAIN.match(value) else (12 <= digits <= 19) << 2 | (digits <= 15) << 3
+    return int(bool(_ADDRESS.match(value)))
+
+
+def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int | None, int, int, str, str, int]]:
+    """Kind (None: unknown), start, end, value, context and possible kinds of what may be an identifier."""
     for kind, start, end in spans:
-        yield kind, start, end, text[start:end], _context(text, start)
+        yield kind, start, end, text[start:end], _context(text, start), 1 << kind
     taken = sorted((start, end) for _, start, end in spans)
     at = 0
     for m in _CANDIDATE.finditer(text):
@@ -90,25 +110,27 @@ def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int | None, int,
         word = m[0].strip(_EDGES)
         if word and not (at < len(taken) and taken[at][0] < m.end()):
             start = m.start() + m[0].index(word)
-            yield None, start, start + len(word), word, _context(text, m.start())
+            yield None, start, start + len(word), word, _context(text, m.start()), possible_kinds(word)
 
 
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
-_FOUND = "array<struct<kind:int,start:int,end:int,value:string,context:string>>"
+_FOUND = "array<struct<kind:int,start:int,end:int,value:string,context:string,fits:int>>"
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
+    full = [*span, ("value", pa.string()), ("context", pa.string()), ("fits", pa.int32())]
+    names = [name for name, _ in full]
     for batch in batches:
         base, found = [], []
         for text in batch.column("text").to_pylist():
             text = text or ""
             spans = fixed_spans(text)
             base.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
-            found.append([dict(zip(("kind", "start", "end", "value", "context"), c)) for c in candidates(text, spans)])
+            found.append([dict(zip(names, c)) for c in candidates(text, spans)])
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(base, pa.list_(pa.struct(span))),
-            pa.array(found, pa.list_(pa.struct([*span, ("value", pa.string()), ("context", pa.string())]))),
+            pa.array(found, pa.list_(pa.struct(full))),
         ], ["doc_id", "base", "found"])
 
 
@@ -116,27 +138,38 @@ def learnt_spans(found: DataFrame) -> DataFrame:
     """Spans that reliable contexts add: ``doc_id``, ``kind``, ``start``, ``end``.
 
     ``found`` has a row per possible identifier: ``doc_id``, ``kind`` (null unless
-    a fixed pattern matched), ``start``, ``end``, ``value`` and ``context``.
+    a fixed pattern matched), ``start``, ``end``, ``value``, ``context`` and ``fits``
+    (see ``possible_kinds``).
     """
-    pairs = saved(found.where("context != ''").groupBy("context", "value").agg(F.max("kind").alias("kind")),
+    def fitting(kind: str) -> Column:
+        return F.getbit("fits", F.col(kind)) == 1
+
+    pairs = saved(found.where("context != ''").groupBy("context", "value")
+                  .agg(F.max("kind").alias("kind"), F.max("fits").alias("fits")),
                   "identifier-contexts")
     scores = pairs.where("kind is not null").groupBy("value", "kind").agg(F.lit(1.0).alias("score"))
     seeds = scores.select("value", F.col("kind").alias("seed_kind"))
     sizes = pairs.groupBy("context").agg(F.countDistinct("value").alias("n_values")).where(F.col("n_values") >= LEAST_SEEDS)
-    edges = pairs.select("context", "value")
+    edges = pairs.select("context", "value", "fits")
+    # Contexts with few values say nothing for or against a value.
+    judged = saved(edges.join(sizes, "context").groupBy("value").agg(F.count("*").alias("n_contexts")), "identifier-values")
     for _ in range(TURNS):
         contexts = (edges.join(scores, "value").groupBy("context", "kind")
                     .agg(F.sum("score").alias("known"), F.count("*").alias("support"))
                     .where(F.col("support") >= LEAST_SEEDS).join(sizes, "context")
                     .withColumn("trust", F.col("known") / (F.col("n_values") + 1))
                     .where(F.col("trust") >= CONFIDENT).select("context", "kind", "trust"))
-        learnt = (edges.join(contexts, "context").join(seeds, "value", "left_anti").groupBy("value", "kind")
-                  .agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("score")))
+        learnt = (edges.join(contexts, "context").where(fitting("kind")).join(seeds, "value", "left_anti")
+                  .groupBy("value", "kind").agg(F.sum("trust").alias("trust")).join(judged, "value")
+                  .select("value", "kind", (F.col("trust") / F.col("n_contexts")).alias("score")))
         scores = saved(seeds.select("value", F.col("seed_kind").alias("kind"), F.lit(1.0).alias("score"))
                        .unionByName(learnt), "identifier-scores")
     best = (scores.join(seeds, "value", "left_anti").where(F.col("score") >= CONFIDENT).groupBy("value")
-            .agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")))
-    return found.where("kind is null").drop("kind").join(best, "value").select("doc_id", "kind", "start", "end")
+            .agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("anywhere")))
+    here = contexts.groupBy("context").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("here"))
+    return (found.where("kind is null and fits > 0").join(here, "context", "left").join(best, "value", "left")
+            .withColumn("kind", F.when(fitting("here"), F.col("here")).otherwise(F.col("anywhere")))
+            .where("kind is not null").select("doc_id", "kind", "start", "end"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def test_contexts_find_and_redact_unseen_identifiers(spark):
     assert (clean[101].text, clean[102].text, clean[103].text, clean[101].spans) == ("room number 12", None, "", "s")
 
 
+def test_common_numbers_stay_whatever_context_they_were_seen_in(spark):
+    # Invented phone numbers; 20000000 is an ordinary number that once follows the same words.
+    texts = [f"call us at +1 212 555 {i:04}" for i in range(100)] + ["call us at 9", "call us at 20000000"]
+    texts += [f"{a} than {n} {b}" for a in ("more", "less") for b in "xyz" for n in (9, 20000000, 3, 4, 5, 6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert clean[:100] == ["call us at <phone>"] * 100 and clean[100] == texts[100] and clean[102:] == texts[102:]
+
+
 def test_language_from_text_and_host(spark):
     # Two invented languages with letters of their own, and hosts that prefer one each.
     rng = random.Random(2)
