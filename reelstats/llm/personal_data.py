@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers that match fixed patterns
 are the seeds.  The two words before a seed form a context.  Contexts and the
 values found in them make up a graph that is scored in turns: a context is as
-reliable as the share of its values known to be of one kind, and a value is as
+reliable as its values known to be of one kind outweigh those that are not, and
+unseen values that may be of that kind hardly count; a value is as
 likely of that kind as the contexts that can be judged say on average.  Unseen
 values are added to the spans where they stand in a reliable context, and
 elsewhere if their other contexts do not speak against it.
@@ -26,6 +27,8 @@ LEAST_SEEDS = 5
 #: Reliability from which contexts count and values are added.
 CONFIDENT = 0.8
 TURNS = 3
+#: What an unseen value of a fitting form counts against a context, next to 1 for a value of another kind.
+UNSEEN = 0.05
 #: Characters of the longest valid e-mail address; other identifiers are shorter.
 LONGEST = 320
 
@@ -37,6 +40,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 #: What may be an identifier: a word with a digit or an at sign.
 _CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+#: Neighbouring groups of digits, with brackets around some.
+_GROUPS = re.compile(r"(?<![\w@.,+/#-])\(?[0-9]++(?:(?:\)[ ./-]?| - | ?\(|[ ./-])[0-9]++)++")
 #: Numbers that name nobody: dates, decimals and grouped thousands.
 _PLAIN = re.compile(r"(?:19|20)[0-9]{2}[-/.][0-9]{1,2}[-/.][0-9]{1,2}(?![0-9])|[0-9]{1,2}[-/.][0-9]{1,2}[-/.](?:19|20)[0-9]{2}(?![0-9])"
                     r"|[0-9]+[.,][0-9]+$|[0-9]{1,3}(?:,[0-9]{3})+")
@@ -98,11 +103,27 @@ def possible_kinds(value: str) -> int:
     return int(bool(_ADDRESS.match(value)))
 
 
+def _grouped_numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of numbers written in groups, between the stretches that are taken."""
+    at = 0
+    for start, end in [*taken, (len(text), len(text))]:
+        for m in _GROUPS.finditer(text, at, max(at, start)):
+            whole = not (text[m.end() : m.end() + 1].isalnum() or text[m.end() : m.end() + 1] == "@")
+            if whole and possible_kinds(m[0]):
+                yield m.start() + (m[0][0] == "(" and ")" not in m[0]), m.end()
+        at = max(at, end)
+
+
 def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int | None, int, int, str, str, int]]:
     """Kind (None: unknown), start, end, value, context and possible kinds of what may be an identifier."""
     for kind, start, end in spans:
         yield kind, start, end, text[start:end], _context(text, start), 1 << kind
     taken = sorted((start, end) for _, start, end in spans)
+    if _DIGIT.search(text):
+        groups = list(_grouped_numbers(text, taken))
+        for start, end in groups:
+            yield None, start, end, text[start:end], _context(text, start), possible_kinds(text[start:end])
+        taken = sorted(taken + groups)
     at = 0
     for m in _CANDIDATE.finditer(text):
         while at < len(taken) and taken[at][1] <= m.start():
@@ -149,7 +170,11 @@ def learnt_spans(found: DataFrame) -> DataFrame:
                   "identifier-contexts")
     scores = pairs.where("kind is not null").groupBy("value", "kind").agg(F.lit(1.0).alias("score"))
     seeds = scores.select("value", F.col("kind").alias("seed_kind"))
-    sizes = pairs.groupBy("context").agg(F.countDistinct("value").alias("n_values")).where(F.col("n_values") >= LEAST_SEEDS)
+    unseen = [F.count_if(F.col("kind").isNull() & (F.getbit("fits", F.lit(k)) == 1)) for k in range(len(KINDS))]
+    others = [F.count_if(F.getbit("fits", F.lit(k)) == 0) for k in range(len(KINDS))]
+    sizes = (pairs.groupBy("context").agg(F.count("*").alias("n_values"),
+                                          F.array(*[o + UNSEEN * u for o, u in zip(others, unseen)]).alias("against"))
+             .where(F.col("n_values") >= LEAST_SEEDS))
     edges = pairs.select("context", "value", "fits")
     # Contexts with few values say nothing for or against a value.
     judged = saved(edges.join(sizes, "context").groupBy("value").agg(F.count("*").alias("n_contexts")), "identifier-values")
@@ -157,7 +182,7 @@ def learnt_spans(found: DataFrame) -> DataFrame:
         contexts = (edges.join(scores, "value").groupBy("context", "kind")
                     .agg(F.sum("score").alias("known"), F.count("*").alias("support"))
                     .where(F.col("support") >= LEAST_SEEDS).join(sizes, "context")
-                    .withColumn("trust", F.col("known") / (F.col("n_values") + 1))
+                    .withColumn("trust", F.col("known") / (F.col("known") + F.col("against")[F.col("kind")] + 1))
                     .where(F.col("trust") >= CONFIDENT).select("context", "kind", "trust"))
         learnt = (edges.join(contexts, "context").where(fitting("kind")).join(seeds, "value", "left_anti")
                   .groupBy("value", "kind").agg(F.sum("trust").alias("trust")).join(judged, "value")

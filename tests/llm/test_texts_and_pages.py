@@ -53,6 +53,18 @@ def test_common_numbers_stay_whatever_context_they_were_seen_in(spark):
     assert clean[:100] == ["call us at <phone>"] * 100 and clean[100] == texts[100] and clean[102:] == texts[102:]
 
 
+def test_numbers_in_groups_are_found_whole(spark):
+    # Invented numbers; a third of the phone numbers have a national form.
+    cards = [n for n in range(4000_0000_0000_0000, 4000_0000_0000_0200) if personal_data._passes_luhn(str(n))]
+    known = [f"call us at +1 212 555 {i:04} today" for i in range(40)] + [f"card number {n} ok" for n in cards]
+    unseen = [f"call us at (212) 555-{i:04} today" for i in range(18)] + ["call us at 020 7946 0187, today", "card number 3782 822463 10005 ok"]
+    others = ["rows 12 13 14", "on 2020-01-02 5 people", "(212) 555", "call us at 5 pm"]
+    docs = spark.createDataFrame(list(enumerate(known + unseen + others)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert clean[:40] + clean[60:78] == ["call us at <phone> today"] * 58
+    assert clean[78:80] == ["call us at <phone>, today", "card number <card> ok"] and clean[80:] == others
+
+
 def test_language_from_text_and_host(spark):
     # Two invented languages with letters of their own, and hosts that prefer one each.
     rng = random.Random(2)
