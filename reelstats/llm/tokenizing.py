@@ -31,14 +31,18 @@ class WordEncoder:
     space or line feed between two other characters, as byte-level BPE and
     vocabularies that drop white space do.  A text is cut there, and the ids of
     each piece are kept for its next use.  Texts with longer runs of white space,
-    where a cut could change the ids, are encoded in one go.
+    where a cut could change the ids, are encoded in one go, and so are those that
+    hold the string of a special token.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        # Strings of special tokens get their ids, as by the library itself.
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._first_signs = {content[0] for content in added}
+        self._special = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.I)
         self._line_feed = len(self._encode_all(["\n"])[0])
         # By word, led by a line feed if one stands before it, else by a space; False: not to be cut out.
         self._marks: dict[str, bytes | bool] = dict(zip(_MARKS, self._encode_all(list(_MARKS.values()))))
@@ -81,10 +85,12 @@ class WordEncoder:
         rows = []
         for text in texts:
             line = "\n" + text.replace("\n", " \n") if text else ""
-            if not _KEEP_MARKS.search(line):
+            if any(c in line for c in self._first_signs) and self._special.search(line):
+                line = " "  # encoded in one go
+            elif not _KEEP_MARKS.search(line):
                 line = line.replace(", ", " \x01 ").replace(". ", " \x02 ")
             elif "\x01" in line or "\x02" in line:
-                line = " "  # encoded in one go
+                line = " "
             rows.append(line.split(" ") if line else [])
         self._find(set().union(*rows))
         out: list[bytes] = []

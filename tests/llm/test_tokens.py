@@ -16,13 +16,12 @@ from reelstats.llm.tokenizing import WordEncoder, tokenizer_file
 
 # Texts made up for the test, with unusual white space, marks and control characters.
 TEXTS = [None, "", " ", "One, two. Three!", "it's \"quoted\", so.  Two  spaces\n\nand\tlines \n", "A,!! WAS.!! x., yé.\nÉté",
-         "\x01 odd \x02", "<|endoftext|> in a text", "é, ö. 　wide", "tail ", "naïve " * 9000, "\n", "a\x1cb"]
+         "\x01 odd \x02", "<|endoftext|> in a text", "a<|ENDOFTEXT|>b <|startoftext|>, <| x", "é, ö. 　wide", "tail ", "naïve " * 9000, "\n", "a\x1cb"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_encoder_equals_the_library(name):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     rng = random.Random(5)
     pieces = ["a", "B", " ", " ", "\n", ",", ".", "'s", "\t", "é", "7", "!", "_", "-", "́", " "]
     texts = TEXTS + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
@@ -38,7 +37,6 @@ def table(spark):
 
 def expected(name, end):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     return {3 * i: [*plain.encode(t or "", add_special_tokens=False).ids, end] for i, t in enumerate(TEXTS)}
 
 
