@@ -48,7 +48,7 @@ _PLAIN = re.compile(r"(?:19|20)[0-9]{2}[-/.][0-9]{1,2}[-/.][0-9]{1,2}(?![0-9])|[
 _ADDRESS = re.compile(r"(?=.*[A-Za-z]).+(?:@|\.|[(\[{]at[)\]}]).", re.I)
 _IPV6 = re.compile(r"[0-9A-Fa-f:.]*(?:::|(?::[0-9A-Fa-f]+){7})[0-9A-Fa-f:.]*")
 _EDGES = "\"'()[]{}<>.,;:!?"
-#: Characters searched for the words before a value.
+#: Characters searched at first for the words before a value.
 _CONTEXT_CHARS = 80
 
 Span = tuple[int, int, int]
@@ -76,7 +76,7 @@ def fixed_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     if _DIGIT.search(text):
         spans += [(1, *m.span()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(n := p.lstrip("0")) < 3 or len(n) == 3 and n <= "255" for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and _passes_luhn(digits):
@@ -87,8 +87,10 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def _context(text: str, start: int) -> str:
-    words = text[max(0, start - _CONTEXT_CHARS) : start].lower().split()[-2:]
-    return " ".join(words)
+    chars = _CONTEXT_CHARS
+    while start > chars and len(text[start - chars : start].split()) < 3:  # the first word may be cut
+        chars *= 4
+    return " ".join(text[max(0, start - chars) : start].lower().split()[-2:])
 
 
 def possible_kinds(value: str) -> int:
@@ -203,7 +205,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``base``
     has the matches of the fixed patterns and ``spans`` those and the learnt ones,
     as arrays of kind (number in ``KINDS``), start and end in code points, sorted.
-    Null and empty texts have empty arrays.
+    Null and empty texts have empty arrays, repeated rows with ids of their own are
+    searched each for itself, and an empty table gives an empty result.
     """
     scanned = saved(docs.select(F.col("doc_id").cast("long"), "text")
                     .mapInArrow(_scan, f"doc_id long, base {_SPANS}, found {_FOUND}"), "identifiers")

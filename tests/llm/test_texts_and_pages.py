@@ -30,6 +30,27 @@ def test_fixed_spans_equal_plain_patterns():
         assert personal_data.fixed_spans(text) == list(plain_matches(text))
 
 
+def test_very_long_numbers_and_words():
+    long = "7" * 5000
+    texts = [long, f"{long}.1.1.1", f"1.{'0' * 5000}1.2.{'0' * 5000}", f"+{long}", f"{long}@x.example", "0" * 5000 + "256.1.1.1"]
+    for text in texts:
+        assert personal_data.fixed_spans(text) == [
+            (k, *m.span()) for k, pattern in enumerate(PATTERNS) for m in re.finditer(pattern, text)
+            if k == 0 or k == 1 and all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
+    word = "w" * 300
+    (found,) = personal_data.candidates(f"x {word} at a@b.example", personal_data.fixed_spans(f"x {word} at a@b.example"))
+    assert found[4] == f"{word} at"
+    assert personal_data._context("ab" * 100 + " 5", 201) == "ab" * 100
+
+
+def test_repeated_rows_and_empty_tables_of_personal_data(spark):
+    docs = spark.createDataFrame([(i, "7" * 5000 + " write to a@b.example", 1) for i in range(3)], "doc_id long, text string, base int")
+    found = personal_data.find_personal_data(docs).collect()
+    assert [[tuple(s) for s in r.spans] for r in found] == [[(0, 5010, 5021)]] * 3
+    assert [r.text for r in personal_data.redact(docs).collect()] == ["7" * 5000 + " write to <email>"] * 3
+    assert personal_data.find_personal_data(docs.limit(0)).count() == 0 == personal_data.redact(docs.limit(0)).count()
+
+
 def test_contexts_find_and_redact_unseen_identifiers(spark):
     # Invented addresses; the last ones have a form that no fixed pattern knows.
     rows = [(i, f"Hello. write to user{i}@mail.example soon") for i in range(40)]
