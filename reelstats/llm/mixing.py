@@ -8,9 +8,11 @@ deadline takes each slot, so that at any slot a source is less than one block
 away from its exact share.  The slots repeat after W, so one period is
 scheduled and every block's slot follows from its number.
 
-Sources too small for whole slots of a period share a class.  In it, a document
-comes at a random moment of the stretch that it fills in its source, measured in
-characters per weight, so that each source has its own share there as well.
+Sources too small for whole slots of a period share a class, which is scheduled by
+the same rule inside.  There, sources are grouped into bands of about equal rates.
+The sources of a band take turns, which is what the rule comes to for equal
+weights, and the bands are scheduled by their summed rates; bands too small for a
+period again share a class, one level below.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ TASK_DOCS = 20_000
 LEAST_SLOTS = 10
 #: Power of a source's number of documents that its weight follows.
 POWER = 0.5
-#: Steps in which the shared class's progress is added up, for each doubling of the moment.
-STEPS = 16
+#: Bands for each doubling of the rate; rounding changes a source's share within its class by 5 % at most.
+BANDS = 8
 
 
 def source_weights(docs: DataFrame, period: int = 1000, power: float = POWER) -> dict[str | None, int]:
@@ -68,26 +70,81 @@ def period_schedule(spark: SparkSession, weights: list[int]) -> DataFrame:
     return spark.range(1).select(F.posexplode(order).alias("place", "slot")).select("slot.*", "place")
 
 
-def _shared_position(sources: DataFrame, moment: Column) -> Column:
-    """Characters of the shared class before a moment; exact at the steps, straight between.
+def _with_running_total(rows: DataFrame, keys: list[str], order: list[str], value: str, before: str) -> DataFrame:
+    """Adds the sum of ``value`` over the rows before, by ``part`` and then ``order``, to each group's rows.
 
-    ``sources`` has the ``total`` size and ``weight`` of each source in the class.  A
-    source goes on by its weight until it has run out.
+    Sums within parts are added to those of the parts before, so no group is ordered
+    by one task.  Also adds the group's ``total`` and number of rows, ``n``.
     """
-    def step_of(at: Column) -> Column:
-        return F.floor(F.log2(at) * STEPS)
-
-    ends = (sources.groupBy(step_of(F.col("total") / F.col("weight")).alias("step"))
-            .agg(F.sum("total").alias("total"), F.sum("weight").alias("weight")).collect())
-    if not ends:
-        return F.lit(0).cast("long")
-    first, last = min(r.step for r in ends), max(r.step for r in ends)
-    edges = [0.0] + [2 ** (k / STEPS) for k in range(first, last + 2)]
-    passed = [0.0] + [sum(r.total if r.step < k else r.weight * 2 ** (k / STEPS) for r in ends) for k in range(first, last + 2)]
-    slopes = [(q - p) / (b - a) for a, b, p, q in zip(edges, edges[1:], passed, passed[1:])]
-    starts = [p - s * a for a, p, s in zip(edges, passed, slopes)]
-    at = (F.least(F.greatest(step_of(moment), F.lit(first - 1)), F.lit(last)) - first + 1).cast("int")
-    return F.floor(F.array(*map(F.lit, starts))[at] + F.array(*map(F.lit, slopes))[at] * moment)
+    own = Window.partitionBy(*keys)
+    earlier = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = saved(rows.groupBy(*keys, "part").agg(F.sum(value).alias("part_total"), F.count("*").alias("part_n"))
+                  .select(*keys, "part", F.coalesce(F.sum("part_total").over(earlier), F.lit(0)).alias("base"),
+                          F.sum("part_total").over(own).alias("total"), F.sum("part_n").over(own).alias("n")), "mixture-parts")
+    within = Window.partitionBy(*keys, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn(before, F.coalesce(F.sum(value).over(within), F.lit(0))).join(parts, [*keys, "part"])
+            .withColumn(before, F.col("base") + F.col(before)).drop("base", "part"))
+
+
+def band_levels(rates: dict[int, float]) -> list[tuple[list[int], list[int]]]:
+    """Bands to schedule at each level, and their weights.
+
+    All levels but the last have one weight more, that of the levels below.  The
+    bands of a level hold at least half of what is left, so there are few levels.
+    """
+    levels, left = [], sorted(rates, key=lambda b: (-rates[b], b))
+    while left:
+        total, period = sum(rates[b] for b in left), 2 * LEAST_SLOTS * len(left)
+        own = [b for b in left if rates[b] * period >= LEAST_SLOTS * total]
+        left = left[len(own) :]
+        rest = [sum(rates[b] for b in left)] if left else []
+        levels.append((own, [max(1, round(period * r / total)) for r in [*(rates[b] for b in own), *rest]]))
+    return levels
+
+
+def _slot(rows: DataFrame, weights: list[int], kind: Column, turn: Column) -> DataFrame:
+    """Adds ``slot``, where a class (``kind``) has its given turn in the schedule of the weights."""
+    places = period_schedule(rows.sparkSession, weights).select(F.col("class").alias("_class"), F.col("turn").alias("_turn"), "place")
+    share = F.array(*[F.lit(w).cast("long") for w in weights])[kind]
+    return (rows.withColumn("_share", share)
+            .join(F.broadcast(places), (kind == F.col("_class")) & (turn % F.col("_share") == F.col("_turn")))  # one period
+            .withColumn("slot", F.floor(turn / F.col("_share")) * sum(weights) + F.col("place"))
+            .drop("_class", "_turn", "_share", "place"))
+
+
+def _in_turns(rows: DataFrame, sources: DataFrame, block_size: int, n_parts: int) -> DataFrame:
+    """Gives the rows of the small sources their ``position`` in the class that these share.
+
+    ``sources`` has ``source``, its ``total`` size and its number of rows ``n``.
+    """
+    blocks = F.greatest(F.lit(1), F.round(F.col("total") / block_size)).cast("long")
+    banded = (sources.select("source", blocks.alias("blocks"), (F.col("total") / blocks).alias("block_length"),
+                             F.pow("n", F.lit(POWER)).alias("weight"), F.lit(1).alias("one"),
+                             F.pmod(F.xxhash64("source"), F.lit(n_parts)).cast("int").alias("part"))
+              .withColumn("band", F.floor(F.log2(F.col("weight") / F.col("block_length")) * BANDS).cast("int")))
+    numbered = saved(_with_running_total(banded, ["band"], ["source"], "one", "number")
+                     .select("source", "blocks", "block_length", "band", "number", F.col("n").alias("members")), "mixture-sources")
+    # The bands are few, however many sources there are: their number grows with the logarithm of the rates.
+    rates = {r.band: r["count"] * 2 ** (r.band / BANDS) for r in numbered.groupBy("band").count().collect()}
+    levels = band_levels(rates)
+    level_of = {b: (depth, i) for depth, (bands, _) in enumerate(levels) for i, b in enumerate(bands)}
+
+    def lookup(item: int) -> Column:
+        return F.create_map(*[F.lit(x) for b, place in level_of.items() for x in (b, place[item])])[F.col("band")]
+
+    block = F.least(F.floor(F.col("position") / F.col("block_length")), F.col("blocks") - 1)
+    rows = (rows.drop("total", "n").join(numbered, "source").withColumns({"depth": lookup(0), "index": lookup(1)})
+            .withColumn("slot", block * F.col("members") + F.col("number")))
+    for depth in reversed(range(len(levels))):
+        weights = levels[depth][1]
+        here = F.when(F.col("depth") == depth, F.col("index")).otherwise(len(levels[depth][0]))
+        waiting = rows.where(F.col("depth") < depth) if depth else None
+        rows = _slot(rows.where(F.col("depth") >= depth).withColumn("_kind", here).withColumnRenamed("slot", "_old"),
+                     weights, F.col("_kind"), F.col("_old")).drop("_kind", "_old")
+        rows = rows.unionByName(waiting) if depth else rows
+    last = rows.agg(F.max("slot")).first()[0] or 0
+    dealt = rows.withColumn("part", F.floor(F.col("slot") / (last // n_parts + 1)).cast("int")).drop("position")
+    return _with_running_total(dealt, ["class"], ["slot", "key", "id"], "size", "position")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_size: int = BLOCK_CHARS,
@@ -100,50 +157,31 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, int], block_size: int
     which these sources share by their numbers of documents to the power ``POWER``.
     Returns ``doc`` (the whole row), ``class``, ``block``, ``slot`` and ``position``
     (where the row begins in its class); sorting by ``slot`` and ``position`` gives
-    the mixture.  No row is dropped: once a source runs out, the others go on by
-    their slots.  An empty table gives an empty result.
+    the mixture.  No row is dropped, repeated ones included: once a source runs out,
+    the others go on by their slots.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    rest = weights.get(None, 1)
     named = sorted((s, w) for s, w in weights.items() if s is not None)
-    shares = [w for _, w in named] + [rest]
-    total = sum(shares)
+    shares = [w for _, w in named] + [weights.get(None, 1)]
     class_of = F.lit(len(named))
     if named:
         numbers = F.create_map(*[F.lit(x) for i, (s, _) in enumerate(named) for x in (s, i)])
         class_of = F.coalesce(numbers[F.col("source")], class_of)
     n_parts = max(16, -(-docs.count() // TASK_DOCS))
-    key = F.xxhash64("doc_id")
     source = F.when(class_of == len(named), F.concat(F.lit("="), F.col("source").cast("string")))
     rows = docs.select(
         class_of.alias("class"), F.coalesce(source, F.lit("")).alias("source"),
         F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_parts)).cast("int").alias("part"),
-        key.alias("key"), F.col("doc_id").alias("id"),
+        F.xxhash64("doc_id").alias("key"), F.col("doc_id").alias("id"),
         F.greatest(F.lit(1), F.coalesce(size if size is not None else F.length("text"), F.lit(0))).cast("long").alias("size"),
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    # Running sizes within parts of a source, plus the parts before: no source is ordered by one task.
-    own = Window.partitionBy("class", "source")
-    before = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = saved(rows.groupBy("class", "source", "part").agg(F.sum("size").alias("part_size"), F.count("*").alias("n"))
-                  .select("class", "source", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("base"),
-                          F.sum("part_size").over(own).alias("total"),
-                          F.pow(F.sum("n").over(own), F.lit(POWER)).alias("weight")), "mixture-parts")
-    within = Window.partitionBy("class", "source", "part").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
-    chance = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1 << 30)) / (1 << 30)
-    sharing = parts.where((F.col("class") == len(named)) & (F.col("base") == 0))  # a row per source
-    placed = (rows.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(parts, ["class", "source", "part"])
-              .withColumn("position", F.col("base") + F.col("within"))
-              .withColumn("moment", (F.col("position") + chance * F.col("size")) / F.col("weight"))
-              .withColumn("position", F.when(F.col("class") < len(named), F.col("position"))
-                          .otherwise(_shared_position(sharing, F.col("moment"))))
-              .withColumn("block", F.floor(F.col("position") / block_size))
-              .withColumn("share", F.array(*[F.lit(w).cast("long") for w in shares])[F.col("class")])
-              .withColumn("turn", F.col("block") % F.col("share")))
-    places = F.broadcast(period_schedule(spark, shares))  # a row per slot of one period
-    return placed.join(places, ["class", "turn"]).select(
-        "doc", "class", "block", (F.floor(F.col("block") / F.col("share")) * total + F.col("place")).alias("slot"),
-        "position")
+    placed = _with_running_total(rows, ["class", "source"], ["key", "id"], "size", "position")
+    wanted = ["class", "position", "doc"]
+    sharing = rows.where(F.col("class") == len(named)).groupBy("source").agg(F.sum("size").alias("total"), F.count("*").alias("n"))
+    if sharing.limit(2).count() > 1:
+        small = _in_turns(placed.where(F.col("class") == len(named)), sharing, block_size, n_parts)
+        placed = placed.where(F.col("class") < len(named)).select(wanted).unionByName(small.select(wanted))
+    placed = placed.withColumn("block", F.floor(F.col("position") / block_size))
+    return _slot(placed, shares, F.col("class"), F.col("block")).select("doc", "class", "block", "slot", "position")
 
 
 def by_place(docs: DataFrame) -> DataFrame:

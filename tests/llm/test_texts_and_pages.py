@@ -162,6 +162,52 @@ def test_any_number_of_small_sources_gets_its_share(spark):
         assert math.isclose(order[:1700].count(kind), share, rel_tol=0.1)
 
 
+def plain_schedule(weights):
+    """Slots of one period: of the released blocks, the one with the earliest deadline."""
+    total, turns, order = sum(weights), [0] * len(weights), []
+    for slot in range(total):
+        _, k = min((-(-(turns[i] + 1) * total // w), i) for i, w in enumerate(weights) if turns[i] * total // w <= slot)
+        order.append((k, turns[k]))
+        turns[k] += 1
+    return order
+
+
+def test_schedule_equals_a_plain_one(spark):
+    rng = random.Random(8)
+    for weights in ([1], [1] * 7, [5, 1], *([rng.randint(1, 40) for _ in range(rng.randint(2, 9))] for _ in range(6))):
+        rows = mixing.period_schedule(spark, weights).orderBy("place").collect()
+        assert [(r["class"], r.turn) for r in rows] == plain_schedule(weights)
+    assert [k for k, _ in plain_schedule([3] * 5)] == list(range(5)) * 3  # equal weights take turns
+
+
+def test_levels_hold_every_band_with_its_share():
+    rng = random.Random(9)
+    rates = {b: 10 ** rng.uniform(-6, 6) for b in range(200)}
+    levels, above = mixing.band_levels(rates), 1.0
+    assert sorted(b for bands, _ in levels for b in bands) == list(range(200))
+    for depth, (bands, weights) in enumerate(levels):
+        assert len(weights) == len(bands) + (depth < len(levels) - 1)
+        for b, w in zip(bands, weights):
+            assert math.isclose(above * w / sum(weights), rates[b] / sum(rates.values()), rel_tol=0.06 * (depth + 1))
+        above *= weights[-1] / sum(weights)
+
+
+def test_ten_thousand_sources_stay_near_their_shares(spark):
+    # Each source's documents, in the order of the mixture, must keep pace with its weight.
+    sizes = {f"s{i}": 9 if i % 10 else 36 for i in range(10_000)}
+    names = [s for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, source string")
+    mixed = mixing.mix_sources(docs, {None: 1}, block_size=3, size=mixing.F.lit(1))
+    order = [r.source for r in mixed.orderBy("slot", "position").select("doc.source").collect()]
+    assert len(order) == len(names)
+    # Until the small sources run out, weights 3 and 6 of 33,000 in all: documents due at any point of the mixture.
+    taken = dict.fromkeys(sizes, 0)
+    for i, source in enumerate(order[:95_000]):
+        taken[source] += 1
+        if i % 5000 == 4999:
+            assert all(abs(n - (i + 1) * sizes[s] ** 0.5 / 33_000) < 2 * 3 for s, n in taken.items())
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>page é</p>" * 200
     pages = [(1, "http://x.example/1", long), (5, "http://x.example/5", long), (9, None, long), (2, "http://x.example/\r\nA: b", "short"),
