@@ -1,27 +1,29 @@
 """Near-duplicate documents: banded MinHash, Bayesian pruning, exact check.
 
-1. Every document gets its shingle set's digest and the hashes of its MinHash
-   bands.  Documents with equal sets form one class, which its smallest id
-   represents from there on.
-2. Classes that share a band are candidates.  Bands with the same members are
-   kept once, and a band too large for one task is dealt out as pairs of parts.
-3. Within a band, signatures are compared a few hashes at a time.  A pair is
-   dropped as soon as the posterior chance that it reaches the threshold falls
-   below ``MISS``; survivors are checked on their full sets.
-4. Tasks return a spanning forest of the links they find, not all pairs, and
-   the forests are joined into components.
+1. Every document gets its shingle set's digest, its MinHash signature and the
+   hashes of the signature's bands.  Documents with equal sets form one class,
+   which its smallest id represents from there on.
+2. Classes that share a band meet with their signatures alone.  These are compared
+   a few hashes at a time, and a pair is dropped as soon as the posterior chance
+   that it reaches the threshold falls below ``MISS``.  What is left joins the
+   classes into clusters.
+3. Only clustered texts are sent on, once for each cluster, and checked on their
+   full sets.
+4. Tasks return a spanning forest of what they link, not all pairs, and the forests
+   are joined into components.  Groups too large for one task are dealt out as
+   pairs of parts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import read_table, saved, sorted_groups, text_slices
@@ -33,7 +35,8 @@ MISS = 1e-5
 ROWS_PER_BAND = 6
 #: Hashes compared between two looks at the posterior.
 STEP = 15
-#: Shingles of one part of a band; a task holds two parts at most.
+#: Signatures and shingles of one part of a group; a task holds two parts at most.
+PART_SIGNATURES = 1 << 13
 PART_SHINGLES = 1 << 21
 
 
@@ -83,15 +86,17 @@ def _features(percent: int, size: int):
             texts = batch.column("text").to_pylist()
             for start, end in text_slices(texts):
                 sets = shingle_sets(texts[start:end], size)
-                keys = [((signature(s, bands * ROWS_PER_BAND).reshape(bands, -1) * factors).sum(axis=1).view(np.int64)
-                         if len(s) else None) for s in sets]
+                signatures = [signature(s, bands * ROWS_PER_BAND) if len(s) else None for s in sets]
+                keys = [None if s is None else (s.reshape(bands, -1) * factors).sum(axis=1).view(np.int64) for s in signatures]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(start, end - start).cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                              pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "digest", "bands"])
+                    # Half of each hash: different ones seldom look equal, and equal ones never different.
+                    pa.array([None if s is None else s.astype("<u2").tobytes() for s in signatures], pa.binary()),
+                ], ["doc_id", "n_shingles", "digest", "bands", "signature"])
     return run
 
 
@@ -107,41 +112,57 @@ def _survivors(signatures: np.ndarray, x: int, others: np.ndarray, least: dict[i
     return others
 
 
-def link_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between sets that span the components of all their links.
+def _spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that span the components of ``n`` items, where ``near`` picks an item's neighbours from others.
 
-    Two sets are linked if 100 * intersection >= ``percent`` * union.  A set
-    already reached needs no further comparison as a target, so a group of n
-    mutual copies costs n comparisons.
+    An item already reached needs no further comparison as a target, so a group of
+    n mutual copies costs n comparisons.
     """
-    n = band_count(percent) * ROWS_PER_BAND
-    least = least_matches(n, percent)
-    signatures = np.stack([signature(s, n) for s in sets])
-    sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    parts = np.split(codes, np.cumsum(sizes)[:-1])
-    member = np.zeros(int(codes.max()) + 1, np.int64)
     links: list[tuple[int, int]] = []
-    left = np.arange(len(sets))
+    left = np.arange(n)
     while len(left):
         reached, left = [int(left[0])], left[1:]
         while reached and len(left):
             x = reached.pop()
-            near = _survivors(signatures, x, left, least)
-            if not len(near):
-                continue
-            member[parts[x]] = 1
-            starts = np.concatenate(([0], np.cumsum(sizes[near])[:-1]))
-            shared = np.add.reduceat(member[np.concatenate([parts[i] for i in near])], starts)
-            member[parts[x]] = 0
-            linked = near[100 * shared >= percent * (sizes[x] + sizes[near] - shared)]
+            linked = near(x, left)
             links += [(x, int(i)) for i in linked]
             reached += linked.tolist()
             left = np.setdiff1d(left, linked, assume_unique=True)
     return links
 
 
-def _check_bands(percent: int, size: int):
+def likely_links(signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Spanning links between signatures whose sets may be similar."""
+    least = least_matches(signatures.shape[1], percent)
+    return _spanning_links(len(signatures), lambda x, left: _survivors(signatures, x, left, least))
+
+
+def link_forest(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets that span the components of all their links.
+
+    Two sets are linked if 100 * intersection >= ``percent`` * union.
+    """
+    least = least_matches(signatures.shape[1], percent)
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    parts = np.split(codes, np.cumsum(sizes)[:-1])
+    member = np.zeros(int(codes.max()) + 1, np.int64)
+
+    def near(x: int, left: np.ndarray) -> np.ndarray:
+        others = _survivors(signatures, x, left, least)
+        if not len(others):
+            return others
+        member[parts[x]] = 1
+        starts = np.concatenate(([0], np.cumsum(sizes[others])[:-1]))
+        shared = np.add.reduceat(member[np.concatenate([parts[i] for i in others])], starts)
+        member[parts[x]] = 0
+        return others[100 * shared >= percent * (sizes[x] + sizes[others] - shared)]
+
+    return _spanning_links(len(sets), near)
+
+
+def _link_groups(percent: int, size: int):
+    """Links within each ``part``, checked on the full sets where rows have a ``text``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a: list[int] = []
         b: list[int] = []
@@ -149,38 +170,62 @@ def _check_bands(percent: int, size: int):
             ids = group.column("doc_id").to_pylist()
             if len(ids) < 2:
                 continue
-            texts = group.column("text").to_pylist()
-            sets = [s for start, end in text_slices(texts) for s in shingle_sets(texts[start:end], size)]
-            for x, y in link_forest(sets, percent):
+            signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), "<u2").reshape(len(ids), -1)
+            if "text" in group.column_names:
+                texts = group.column("text").to_pylist()
+                sets = [s for start, end in text_slices(texts) for s in shingle_sets(texts[start:end], size)]
+                links = link_forest(sets, signatures, percent)
+            else:
+                links = likely_links(signatures, percent)
+            for x, y in links:
                 a.append(ids[x])
                 b.append(ids[y])
             if len(a) > 50_000:
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
                 a, b = [], []
         yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
     return run
 
 
+def _links(rows: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links ``a`` and ``b`` between rows that meet in one of the ``parts`` of ``members``."""
+    met = rows.join(members, "doc_id").select(F.explode("parts").alias("part"), *rows.columns)
+    return met.repartition("part").sortWithinPartitions("part").mapInArrow(_link_groups(percent, size), "a long, b long")
+
+
+def _parts(group: str, n_parts: str) -> Column:
+    """The tasks in which a row of a group takes part: one, or with several parts every pair that has its own."""
+    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col(n_parts)).cast("int")
+    pairs = F.transform(F.filter(F.sequence(F.lit(0), F.col(n_parts) - 1), lambda p: p != own),
+                        lambda p: F.xxhash64(group, F.least(p, own), F.greatest(p, own)))
+    return F.when(F.col(n_parts) == 1, F.array(F.col(group).cast("long"))).otherwise(pairs)
+
+
 def _band_members(classes: DataFrame) -> DataFrame:
     """Which parts of which shared bands each class takes part in: ``doc_id``, ``parts``."""
-    entries = classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key")) \
-        .select("doc_id", "n_shingles", F.xxhash64("band", "key").alias("bucket"))
+    entries = classes.select("doc_id", F.posexplode("bands").alias("band", "key")) \
+        .select("doc_id", F.xxhash64("band", "key").alias("bucket"))
     hashed = F.xxhash64("doc_id")
     shared = entries.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
-        F.bit_xor(hashed).alias("who"), F.sum(hashed.bitwiseAND(0xFFFFFFFF)).alias("who_too"),
+        F.count("*").alias("members"), F.bit_xor(hashed).alias("who"), F.sum(hashed.bitwiseAND(0xFFFFFFFF)).alias("who_too"),
     ).where("members > 1")
-    once = shared.groupBy("members", "who", "who_too").agg(
-        F.min("bucket").alias("bucket"), F.ceil(F.min("shingles") / PART_SHINGLES).cast("int").alias("n_parts"))
-    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n_parts")).cast("int")
-    # With several parts, every pair of them meets in one task.
-    pairs = F.transform(F.filter(F.sequence(F.lit(0), F.col("n_parts") - 1), lambda p: p != F.col("own")),
-                        lambda p: F.xxhash64("bucket", F.least(p, F.col("own")), F.greatest(p, F.col("own"))))
-    return (entries.join(once, "bucket").withColumn("own", own)
-            .select("doc_id", F.when(F.col("n_parts") == 1, F.array("bucket")).otherwise(pairs).alias("parts"))
+    # Bands with the same members are kept once.
+    once = shared.groupBy("members", "who", "who_too").agg(F.min("bucket").alias("bucket")).select(
+        "bucket", F.ceil(F.col("members") / PART_SIGNATURES).cast("int").alias("n_parts"))
+    return (entries.join(once, "bucket").select("doc_id", _parts("bucket", "n_parts").alias("parts"))
             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts")))
 
 
+def _cluster_members(classes: DataFrame, likely: DataFrame) -> DataFrame:
+    """Which parts of which cluster each class takes part in: ``doc_id``, ``parts``."""
+    joined = connected_components(likely)
+    clusters = saved(joined.unionByName(joined.select(F.col("component").alias("node"), "component").distinct())
+                     .withColumnRenamed("node", "doc_id").join(classes.select("doc_id", "n_shingles"), "doc_id"), "clusters")
+    sizes = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("n_parts"))
+    return clusters.join(sizes, "component").select("doc_id", _parts("component", "n_parts").alias("parts"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Components of documents linked by shingle-set similarity.
 
@@ -194,14 +239,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     features = saved(docs.mapInArrow(_features(percent, size),
-                                     "doc_id long, n_shingles long, digest binary, bands array<long>"), "shingles")
+                                     "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"), "shingles")
     first = features.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     first = saved(first, "shingle-classes")
     classes = features.join(first.select(F.col("first_id").alias("doc_id")), "doc_id")
-    members = _band_members(classes)
-    parts = docs.join(members, "doc_id").select(F.explode("parts").alias("part"), "doc_id", "text")
-    links = parts.repartition("part").sortWithinPartitions("part").mapInArrow(_check_bands(percent, size),
-                                                                              "a long, b long")
+    signatures = classes.select("doc_id", "signature")
+    members = _cluster_members(classes, _links(signatures, _band_members(classes), percent, size))
+    links = _links(signatures.join(docs, "doc_id"), members, percent, size)
     components = connected_components(links).withColumnRenamed("node", "first_id")
     classes = first.join(components, "first_id", "left") \
         .select("digest", F.coalesce("component", "first_id").alias("component"))

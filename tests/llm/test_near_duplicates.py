@@ -54,7 +54,8 @@ def test_components_equal_brute_force(spark, percent):
 def test_bands_dealt_out_in_parts_lose_nothing(spark, monkeypatch):
     docs = spark.createDataFrame(list(made_up_texts().items()), "doc_id long, text string")
     whole = near_duplicates.near_duplicates(docs).collect()
-    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 500)
+    monkeypatch.setattr(near_duplicates, "PART_SIGNATURES", 20)
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 3000)
     assert sorted(near_duplicates.near_duplicates(docs).collect()) == sorted(whole)
 
 
