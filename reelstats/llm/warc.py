@@ -100,8 +100,35 @@ def parse_record(data: bytes) -> dict:
     return out
 
 
+def _decode_frame(unzip: zstandard.ZstdDecompressor, start: bytes, source) -> tuple[bytes, str | None, list[bytes], bytes]:
+    """Content of the frame at ``start``, its error, all that was read for it, and what of that lies behind it."""
+    frame, pieces, taken, data = unzip.decompressobj(), [], [start], start
+    try:
+        while data:
+            pieces.append(frame.decompress(data))
+            if frame.eof:
+                return b"".join(pieces), None, taken, frame.unused_data
+            data = source.read(_READ)
+            taken.append(data)
+    except zstandard.ZstdError as error:
+        return b"", f"damaged frame: {error}", taken, b""
+    return b"", "frame cut short", taken, b""
+
+
+def _from_next_frame(data: bytes, source) -> bytes:
+    """``data`` and what follows it, from where the next frame may start."""
+    at, data = -1, data[1:]
+    while (at := data.find(_ZSTD_MAGIC)) < 0 and (more := source.read(_READ)):
+        data = data[-3:] + more
+    return data[at:] if at >= 0 else b""
+
+
 def read_records(source) -> Iterator[dict]:
-    """The records of an open archive.  After a damaged frame the rest can't be found."""
+    """The records of an open archive.
+
+    A damaged frame gives one row with its ``error``; reading goes on from the next
+    frame that holds a sound record.
+    """
     data = source.read(8)
     dictionary = None
     if len(data) == 8 and struct.unpack("<I", data[:4])[0] == DICTIONARY_FRAME:
@@ -110,18 +137,18 @@ def read_records(source) -> Iterator[dict]:
             content = zstandard.ZstdDecompressor().decompress(content)
         dictionary, data = zstandard.ZstdCompressionDict(content), b""
     unzip = zstandard.ZstdDecompressor(dict_data=dictionary) if dictionary else zstandard.ZstdDecompressor()
-    while data := data or source.read(_READ):
-        frame, pieces = unzip.decompressobj(), []
-        try:
-            while data:
-                pieces.append(frame.decompress(data))
-                data = frame.unused_data if frame.eof else source.read(_READ)
-                if frame.eof:
-                    break
-        except zstandard.ZstdError as error:
-            yield dict.fromkeys(_FIELDS) | {"error": f"damaged frame: {error}"}
-            return
-        yield parse_record(b"".join(pieces)) if frame.eof else dict.fromkeys(_FIELDS) | {"error": "frame cut short"}
+    searching = False
+    while start := data or source.read(_READ):
+        content, error, taken, data = _decode_frame(unzip, start, source)
+        record = dict.fromkeys(_FIELDS) | {"error": error} if error else parse_record(content)
+        sound = record["error"] is None
+        if sound or not searching:
+            yield record
+        searching = not sound
+        if searching:  # a damaged frame may have swallowed the start of the next
+            data = _from_next_frame(b"".join(taken), source)
+            if not data:
+                return
 
 
 def _write(folder: str, dictionary: bytes, date: str):

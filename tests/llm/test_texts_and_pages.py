@@ -233,3 +233,17 @@ def test_damaged_records_are_reported():
     assert warc.parse_record(b"junk")["error"] == "no WARC header"
     frame = warc.zstandard.ZstdCompressor().compress(record)
     assert [r["error"] for r in warc.read_records(io.BytesIO(frame * 2 + frame[:-9]))] == [None, None, "frame cut short"]
+
+
+def test_reading_goes_on_after_damage():
+    def frame(page_id, payload):
+        digest = hashlib.sha1(payload).hexdigest()
+        return warc.zstandard.ZstdCompressor().compress(warc.build_record(page_id, "u", payload, digest, None, "2020-01-01T00:00:00Z"))
+    rng = random.Random(7)
+    frames = [frame(i, rng.randbytes(40_000)) for i in range(6)]
+    for damaged in ([frames[1][:200], frames[3][:10] + bytes(50) + frames[3][60:]],  # cut short, and overwritten
+                    [b"junk" * 20_000, frames[3][:4] + b"\xff" * 40]):
+        data = frames[0] + damaged[0] + frames[2] + damaged[1] + frames[4] + frames[5]
+        got = list(warc.read_records(io.BytesIO(data)))
+        assert [r["page_id"] for r in got if r["error"] is None] == [0, 2, 4, 5]
+        assert sum(r["error"] is not None for r in got) == 2
