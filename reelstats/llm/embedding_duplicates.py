@@ -3,23 +3,30 @@
 Unit vectors are rounded to 8-bit codes, and each keeps the length of its own
 rounding error.  The product of two tiles of codes then bounds every cosine from
 both sides; only pairs that the bounds leave open are computed in double
-precision.  Tasks return link counts and a few links that span the components,
+precision.  Tiles hold the neighbourhoods of a few pivots, and two tiles meet only
+if vectors of theirs can be near enough.  Tasks return link counts and a few links that span the components,
 never all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import read_table, saved
+from reelstats.llm.vectors import fit_entries, is_finite, matrix, nearest_entry, read_tile, tile_numbers, write_tiles
 from reelstats.operators.components import connected_components
 
 #: Vectors of a tile; a task compares two tiles, this many rows at a time.
 TILE = 6144
 STRIP = 256
+#: Neighbourhoods that vectors are dealt by, and vectors that their pivots are fitted on.
+PIVOTS = 64
+FIT_VECTORS = 4096
 _SLACK = 1e-12
 
 
@@ -56,40 +63,73 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float):
         yield x[linked] + start, y[linked]
 
 
-def _compare(width: int, threshold: float):
-    def run(table: pa.Table) -> pa.Table:
-        ids, tiles = table["vec_id"].to_numpy(), table["tile"].to_numpy()
-        values = table["v"].combine_chunks()
-        vectors = np.zeros((len(ids), width))
-        sizes = values.value_lengths().to_numpy()
-        filled = np.arange(width) < sizes[:, None]
-        vectors[filled] = values.flatten().to_numpy()
-        same = tiles.min() == tiles.max()
-        # A task with a single tile where two could meet compares nothing new.
-        rows_a = np.flatnonzero(tiles == tiles.min())
-        rows_b = rows_a if same else np.flatnonzero(tiles != tiles.min())
-        counts = np.zeros(len(ids), np.int64)
-        links: list[tuple[int, int]] = []
-        reached = np.full(len(rows_b), -1)
-        if not same or table["alone"][0].as_py():
-            for x, y in linked_pairs(vectors[rows_a], vectors[rows_b], threshold):
-                if same:
-                    x, y = x[x != y], y[x != y]
-                counts += np.bincount(rows_a[x], minlength=len(ids))
-                if not same:
-                    counts += np.bincount(rows_b[y], minlength=len(ids))
-                cuts = np.flatnonzero(np.diff(x, prepend=-1))
-                for row, columns in zip(x[cuts], np.split(y, cuts[1:])):
-                    # Those reached before stand for one another through the rows that reached them.
-                    before = reached[columns]
-                    links += [(int(ids[rows_a[row]]), int(ids[rows_a[r]])) for r in np.unique(before[before >= 0])]
-                    links += [(int(ids[rows_a[row]]), int(i)) for i in ids[rows_b[columns[before < 0]]]]
-                    reached[columns] = row
-        found = np.flatnonzero(counts)
-        a, b = [x for x, _ in links], [y for _, y in links]
-        return pa.table({"vec_id": pa.array([*ids[found].tolist(), *a], pa.int64()),
-                         "linked": pa.array([*[None] * len(found), *b], pa.int64()),
-                         "n": pa.array([*counts[found].tolist(), *[0] * len(a)], pa.int64())})
+def link_counts(ids_a: np.ndarray, a: np.ndarray, ids_b: np.ndarray, b: np.ndarray, same: bool,
+                threshold: float) -> pa.RecordBatch:
+    """Link counts of the vectors of two tiles (or one, if ``same``), and links that span their components."""
+    counts_a, counts_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    links: list[tuple[int, int]] = []
+    reached = np.full(len(b), -1)
+    for x, y in linked_pairs(a, b, threshold):
+        if same:
+            x, y = x[x != y], y[x != y]
+        counts_a += np.bincount(x, minlength=len(a))
+        counts_b += 0 if same else np.bincount(y, minlength=len(b))
+        cuts = np.flatnonzero(np.diff(x, prepend=-1))
+        for row, columns in zip(x[cuts], np.split(y, cuts[1:])):
+            # Those reached before stand for one another through the rows that reached them.
+            before = reached[columns]
+            links += [(int(ids_a[row]), int(ids_a[r])) for r in np.unique(before[before >= 0])]
+            links += [(int(ids_a[row]), int(i)) for i in ids_b[columns[before < 0]]]
+            reached[columns] = row
+    ids, counts = np.concatenate([ids_a, ids_b]), np.concatenate([counts_a, counts_b])
+    found = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([*ids[found].tolist(), *(x for x, _ in links)], pa.int64()),
+         pa.array([*[None] * len(found), *(y for _, y in links)], pa.int64()),
+         pa.array([*counts[found].tolist(), *[0] * len(links)], pa.int64())], ["vec_id", "linked", "n"])
+
+
+def _unit(v: np.ndarray) -> np.ndarray:
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
+def _tile_pairs(rows: DataFrame, width: int, threshold: float) -> tuple[str, DataFrame]:
+    """Write the rows as tiles of neighbours; returns the folder and the pairs of files that have to meet."""
+    fit = matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_VECTORS).select("v").toArrow()["v"], width, float)
+    pivots = fit_entries(_unit(fit), PIVOTS) if len(fit) else np.zeros((1, width))
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, away = nearest_entry(_unit(matrix(batch.column("v"), width, float)), pivots)
+            yield batch.append_column("pivot", pa.array(own.astype(np.int32))).append_column("away", pa.array(away))
+
+    near = saved(rows.mapInArrow(assign, "vec_id long, v array<double>, pivot int, away double"), "embedding-pivots")
+    areas = near.groupBy("pivot").agg(F.count("*").alias("n"), F.max("away").alias("radius")).orderBy("pivot").collect()
+    spark = rows.sparkSession
+    places = spark.createDataFrame([(r.pivot, *t) for r, t in zip(areas, tile_numbers([r.n for r in areas], TILE))],
+                                   "pivot int, first int, parts int")
+    tile = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
+    folder, files = write_tiles(near.join(F.broadcast(places), "pivot").select(tile.alias("tile"), "vec_id", "v"), "embedding-tiles")
+    # Unit vectors with such a cosine lie at most this far apart.
+    widest = np.sqrt(2 - 2 * threshold) + 1e-6
+    meeting = [(a.pivot, b.pivot) for i, a in enumerate(areas) for b in areas[i:]
+               if np.linalg.norm(pivots[a.pivot] - pivots[b.pivot]) <= a.radius + b.radius + widest]
+    held = places.select("pivot", F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1)).alias("tile"))
+    pairs = (spark.createDataFrame(meeting, "pivot int, other int").join(held, "pivot")
+             .join(held.select(F.col("pivot").alias("other"), F.col("tile").alias("other_tile")), "other")
+             .select(F.least("tile", "other_tile").alias("tile"), F.greatest("tile", "other_tile").alias("other_tile")).distinct())
+    return folder, (pairs.join(files, "tile")
+                    .join(files.select(F.col("tile").alias("other_tile"), F.col("file").alias("other_file")), "other_tile"))
+
+
+def _compare(folder: str, width: int, threshold: float):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, other in zip(batch.column("file").to_pylist(), batch.column("other_file").to_pylist()):
+                a, b = read_tile(folder, file), read_tile(folder, other)
+                yield link_counts(a["vec_id"].to_numpy(), matrix(a["v"], width, float),
+                                  b["vec_id"].to_numpy(), matrix(b["v"], width, float), file == other, threshold)
+
     return run
 
 
@@ -103,18 +143,13 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFram
     ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (smallest
     id reachable, its own included) and ``kept`` (whether it is that one).
     """
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col("embedding").isNotNull() & sound & F.exists("embedding", lambda x: x != 0)).select(
+    rows = vectors.where(is_finite("embedding") & F.exists("embedding", lambda x: x != 0)).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
     n, width = rows.agg(F.count("*"), F.max(F.size("v"))).first()
-    tiles = max(1, -(-n // TILE))
-    own = F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(tiles - 1)),
-                        lambda t: F.struct(F.least(t, F.col("tile")).alias("a"), F.greatest(t, F.col("tile")).alias("b")))
-    tasks = rows.withColumn("tile", own).withColumn("pair", F.explode(pairs)).select(
-        "vec_id", "v", "tile", "pair", (F.col("pair.a") == F.col("pair.b")).alias("alone"))
-    found = saved(tasks.groupBy("pair").applyInArrow(_compare(width or 1, threshold), "vec_id long, linked long, n long"),
-                  "embedding-links")
+    folder, pairs = _tile_pairs(rows, width or 1, threshold)
+    # File names are few bytes but much work, so adaptive execution must not join their tasks.
+    found = saved(pairs.repartition(max(8, -(-n // TILE)), "tile", "other_tile").select("file", "other_file").mapInArrow(
+        _compare(folder, width or 1, threshold), "vec_id long, linked long, n long"), "embedding-links")
     counts = found.where("linked is null").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     components = connected_components(found.where("linked is not null"), "vec_id", "linked")
     return (vectors.select(F.col("vec_id").cast("long")).join(counts, "vec_id", "left")

@@ -22,36 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import saved
-from reelstats.llm.vectors import EXACT, is_finite, matrix, read_tile, tile_numbers, write_tiles
+from reelstats.llm.vectors import (EXACT, fit_entries, is_finite, matrix, nearest_entry, read_tile, tile_numbers,
+                                   write_tiles)
 
 #: Rows that the codebooks are fitted on, and entries of each.
 FIT_VECTORS = 4096
 ENTRIES = 32
 #: Rows of a tile, and rows scored between two looks at the bounds.
-TILE = 8192
+TILE = 4096
 STEP = 1024
-_TURNS = 8
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
-def fit_entries(halves: np.ndarray, n: int = ENTRIES) -> np.ndarray:
-    """Codebook of at most ``n`` entries by k-means from evenly spaced rows."""
-    entries = np.unique(halves[:: max(1, len(halves) // n)][:n], axis=0).astype(float)
-    for _ in range(_TURNS):
-        own = nearest(halves, entries)[0]
-        sums = np.zeros_like(entries)
-        np.add.at(sums, own, halves)
-        counts = np.bincount(own, minlength=len(entries))
-        entries = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], entries)
-    return entries
-
-
-def nearest(halves: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the nearest entry of each row, and the distance to it."""
-    own = ((entries**2).sum(axis=1) - 2 * (halves @ entries.T)).argmin(axis=1)
-    return own, np.sqrt(((halves - entries[own]) ** 2).sum(axis=1))
-
-
 def cells_by_bound(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[float, int, int]]:
     """All pairs of the two lists with their sums, the highest sum first."""
     a, b = np.argsort(-first), np.argsort(-second)
@@ -160,14 +142,14 @@ class MultiIndex:
         fit = matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_VECTORS).select("v").toArrow()["v"], self._width)
         split = self._width // 2
         halves = fit[:, :split].astype(float), fit[:, split:].astype(float)
-        codebooks = [fit_entries(half) if len(half) else np.zeros((1, half.shape[1])) for half in halves]
+        codebooks = [fit_entries(half, ENTRIES) if len(half) else np.zeros((1, half.shape[1])) for half in halves]
         width = self._width
 
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 v = matrix(batch.column("v"), width).astype(float)
                 for name, reach, half, entries in zip("ab", ("ra", "rb"), (v[:, :split], v[:, split:]), codebooks):
-                    own, away = nearest(half, entries)
+                    own, away = nearest_entry(half, entries)
                     batch = batch.append_column(name, pa.array(own.astype(np.int32))).append_column(reach, pa.array(away))
                 yield batch
 
@@ -186,6 +168,7 @@ class MultiIndex:
         tile = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
         self.rows = indexed.join(F.broadcast(places), ["a", "b"]).select("vec_id", "group", "v", "a", "b", tile.alias("tile"))
         self._folder, self._files = write_tiles(self.rows, "index-tiles")
+        self._n_tiles = sum(tiles[-1]) if tiles else 1
 
     def _tiles_for(self):
         """Tiles besides its own that an anchor has to search."""
@@ -229,7 +212,8 @@ class MultiIndex:
 
         named = (pairs.join(self._files, "tile")
                  .join(anchor_files.withColumnsRenamed({"tile": "own", "file": "anchor_file"}), "own"))
-        return named.repartition("tile").sortWithinPartitions("tile").select("file", "anchor_file").mapInArrow(
+        # Tile numbers are few bytes but much work, so adaptive execution must not join their tasks.
+        return named.repartition(self._n_tiles, "tile").sortWithinPartitions("tile").select("file", "anchor_file").mapInArrow(
             run, "anchor_id long, window long, score long, vec_id long")
 
     def best_in_windows(self, anchors: DataFrame, same: bool, k: int) -> DataFrame:

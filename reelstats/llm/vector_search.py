@@ -5,20 +5,28 @@ most of their length.  The sum over these axes plus the product of the remaining
 lengths bounds a score from above (Cauchy-Schwarz); only pairs whose bound
 reaches the query's current k-th best score are computed in full.  The longest
 vectors of the table give every query a first such score.
+
+Vectors are dealt to tiles by length, so that a query is compared only with tiles
+whose longest vector can still reach that score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.common import read_table, saved
+from reelstats.llm.vectors import is_finite, matrix, read_tile, write_tiles
 
 #: Queries and vectors that one task compares.
-QUERY_BLOCK = 4096
-VECTOR_BLOCK = 16384
+QUERY_BLOCK = 2048
+VECTOR_BLOCK = 8192
+#: Most bands of lengths that tiles are dealt by.
+BANDS = 128
 #: Vectors that the basis is fitted on, and longest ones that give first scores.
 FIT_VECTORS = 2000
 HEAD_VECTORS = 1000
@@ -30,14 +38,6 @@ _PAIRS = 1 << 15
 _EXACT = float(2**53)
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Rows of a list column, shorter ones filled up with zeros."""
-    out = np.zeros((len(column), width), np.int64)
-    for i, row in enumerate(column.to_pylist()):
-        out[i, : len(row)] = row
-    return out
-
-
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact inner products of matching rows, held within 64 bits."""
     if float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < _EXACT:
@@ -102,44 +102,66 @@ def inner_product_search(vectors: DataFrame, is_query: Column, k: int = 10, scal
     filled up with zeros.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, ties going to the smaller ``vec_id``.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = saved(vectors.where(F.col("embedding").isNotNull() & finite).select(
-        F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")), "search-vectors")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
+    rows = saved(vectors.where(is_finite("embedding")).select(
+        F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("is_query"), whole.alias("v"))
+        .withColumn("length", length), "search-vectors")
     n, n_queries, width = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("v"))).first()
     width = max(1, width or 0)
-    length = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
 
     def fetch(order: Column, most: int) -> tuple[np.ndarray, np.ndarray]:
         table = rows.orderBy(order, "vec_id").limit(most).select("vec_id", "v").toArrow()
-        return _matrix(table["v"], width), table["vec_id"].to_numpy()
+        return matrix(table["v"], width), table["vec_id"].to_numpy()
 
     fit, _ = fetch(F.xxhash64("vec_id"), FIT_VECTORS)
     basis = np.linalg.svd(fit.astype(float), full_matrices=True)[2].T if len(fit) and fit.any() else np.eye(width)
-    head, head_ids = fetch(length.desc(), HEAD_VECTORS)
-
-    def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
-        out = (np.empty(0, np.int64),) * 3
-        query_ids = queries["vec_id"].to_numpy()
-        if len(queries) and len(others):
-            q = _matrix(queries["v"], width)
-            found, scores, _ = largest_products(q, query_ids, head, head_ids, basis, k)
+    head, head_ids = fetch(F.desc("length"), HEAD_VECTORS)
+
+    def first_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            q = matrix(batch.column("v"), width)
+            found, scores, _ = largest_products(q, batch.column("vec_id").to_numpy(), head, head_ids, basis, k)
             least = np.full(len(q), -np.inf)
             full = np.flatnonzero(np.bincount(found, minlength=len(q)) >= k)
             least[full] = scores[np.searchsorted(found, full, side="right") - 1]
-            out = largest_products(q, query_ids, _matrix(others["v"], width), others["vec_id"].to_numpy(), basis, k, least)
-        return pa.table({"query_id": query_ids[out[0]], "score": out[1], "vec_id": out[2]})
-
+            yield batch.append_column("least", pa.array(least))
+
+    # Longest first; a length that many vectors share is spread over the tiles of its band.
+    n_tiles = -(-n // VECTOR_BLOCK) or 1
+    n_bands = min(BANDS, n_tiles)
+    edges = rows.approxQuantile("length", [1 - i / n_bands for i in range(1, n_bands)], 0.1 / n_bands) if n_bands > 1 else []
+    band = F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda e: e > F.col("length")))
+    per_band = -(-n_tiles // n_bands)
+    tiled = rows.withColumn("band", band).withColumn("tile", F.col("band") * per_band + F.pmod(F.xxhash64("vec_id"), F.lit(per_band)))
+    longest = {r.band: r.length for r in tiled.groupBy("band").agg(F.max("length").alias("length")).collect()}  # at most BANDS rows
+    folder, files = write_tiles(tiled.select("tile", "vec_id", "v"), "vector-tiles")
+    # A little more than needed, for rounding.
+    reached = F.size(F.filter(F.array(*[F.lit(longest.get(b, -1.0)) for b in range(n_bands)]),
+                              lambda x: x * F.col("length") * (1 + 1e-9) + 1e-6 >= F.col("least")))
     blocks = -(-n_queries // QUERY_BLOCK) or 1
-    parts = max(-(-n // VECTOR_BLOCK), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks))
-    left = rows.where("is_query").select(
-        "vec_id", "v", F.explode(F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda p: block * parts + p)).alias("task"))
-    right = rows.select(
-        "vec_id", "v", F.explode(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: b * parts + part)).alias("task"))
-    found = left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(
-        lambda a, b: compare(a, b), "query_id long, score long, vec_id long")
+    queries = (rows.where("is_query").select("vec_id", "v", "length")
+               .mapInArrow(first_scores, "vec_id long, v array<long>, length double, least double")
+               .withColumn("tile", reached * blocks + F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks))))
+    query_folder, query_files = write_tiles(queries.select("tile", "vec_id", "v", "least"), "query-tiles")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, query_file in zip(batch.column("file").to_pylist(), batch.column("query_file").to_pylist()):
+                others, asked = read_tile(folder, file), read_tile(query_folder, query_file)
+                query_ids = asked["vec_id"].to_numpy()
+                query, score, vec_id = largest_products(
+                    matrix(asked["v"], width), query_ids, matrix(others["v"], width), others["vec_id"].to_numpy(), basis, k,
+                    asked["least"].to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids[query]), pa.array(score), pa.array(vec_id)],
+                                                 ["query_id", "score", "vec_id"])
+
+    # Bands reached by a query tile come first, as lengths fall with the band's number.
+    pairs = (query_files.select(F.col("file").alias("query_file"), F.floor(F.col("tile") / blocks).cast("int").alias("reached"))
+             .select("query_file", F.explode(F.filter(F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda b: b < F.col("reached"))).alias("band"))
+             .join(files.withColumn("band", F.floor(F.col("tile") / per_band).cast("int")), "band"))
+    found = pairs.repartition(n_tiles, "tile", "query_file").select("file", "query_file").mapInArrow(
+        compare, "query_id long, score long, vec_id long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

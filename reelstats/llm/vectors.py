@@ -38,6 +38,24 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.int6
     return out
 
 
+def fit_entries(vectors: np.ndarray, n: int, turns: int = 8) -> np.ndarray:
+    """Codebook of at most ``n`` entries by k-means from evenly spaced rows."""
+    entries = np.unique(vectors[:: max(1, len(vectors) // n)][:n], axis=0).astype(float)
+    for _ in range(turns):
+        own = nearest_entry(vectors, entries)[0]
+        sums = np.zeros_like(entries)
+        np.add.at(sums, own, vectors)
+        counts = np.bincount(own, minlength=len(entries))
+        entries = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], entries)
+    return entries
+
+
+def nearest_entry(vectors: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the nearest entry of each row, and the distance to it."""
+    own = ((entries**2).sum(axis=1) - 2 * (vectors @ entries.T)).argmin(axis=1)
+    return own, np.sqrt(((vectors - entries[own]) ** 2).sum(axis=1))
+
+
 def tile_numbers(sizes: Iterable[int], tile_size: int) -> list[tuple[int, int]]:
     """First tile and number of tiles of each group of rows, given the groups' sizes in order.
 

@@ -1,7 +1,10 @@
 """Vector search and embedding duplicates against full products."""
 
 import numpy as np
+import pytest
 
+from reelstats.llm import embedding_duplicates as duplicates
+from reelstats.llm import vector_search
 from reelstats.llm.embedding_duplicates import embedding_duplicates
 from reelstats.llm.vector_search import inner_product_search
 from tests.llm.test_near_duplicates import components
@@ -19,7 +22,11 @@ def vectors():
     return [(i, r, 1) for i, r in enumerate(rows)]
 
 
-def test_search_equals_all_products(spark):
+@pytest.mark.parametrize("block", [8192, 40])
+def test_search_equals_all_products(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", block)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", block)
+    monkeypatch.setattr(vector_search, "HEAD_VECTORS", 50)
     rows = vectors()
     df = spark.createDataFrame(rows, SCHEMA).repartition(4)
     sound = {r.vec_id: np.floor(np.array(r.embedding) * 1024).astype(int)
@@ -32,7 +39,10 @@ def test_search_equals_all_products(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
-def test_duplicates_equal_all_cosines(spark):
+@pytest.mark.parametrize("tile", [6144, 30])
+def test_duplicates_equal_all_cosines(spark, monkeypatch, tile):
+    monkeypatch.setattr(duplicates, "TILE", tile)
+    monkeypatch.setattr(duplicates, "PIVOTS", 6)
     df = spark.createDataFrame(vectors(), SCHEMA).repartition(4)
     ids = [r.vec_id for r in df.collect()]
     sound = {r.vec_id: np.array(r.embedding, float) for r in df.collect()
