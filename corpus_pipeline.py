@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Texts in no known language go, one document of each group of near duplicates
+Noise in no language goes, one document of each group of near duplicates
 stays, personal data is replaced, sources are mixed to target weights, and the
 documents are packed in that order.  Every stage works on all rows the stage
 before it kept; its result is written as Parquet and read again by the next.
@@ -21,7 +21,7 @@ from reelstats.llm.tokenizing import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text and those most likely in no language.
+    """Drop documents without text and those whose text is noise; texts in unlabelled languages stay.
 
     If no document names its language, nothing tells text from noise, and all text stays.
     """
