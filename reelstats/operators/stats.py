@@ -215,13 +215,13 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     ``lift`` = genre mean - the user's overall mean, over non-null ratings
     (NaN rules as everywhere).  A rating counts once for each genre of its
     film; ratings of films without genres count only in the overall mean.
-    Ratings are first reduced to one partial row per (user, film).
+    Users rate a film once or twice, so rating rows are joined to the genres as
+    they are and reduced per user and genre, before the shuffle.
     """
     keyed = ratings.where(F.col("userId").isNotNull())
-    per_pair = partial_stats(keyed.where(F.col("movieId").isNotNull()), ["userId", "movieId"])
     per_user = keyed.groupBy("userId").agg(F.avg("rating").alias("_user_avg"))
-    per_genre = merge_partials(per_pair.join(movie_genres(movies), on="movieId", how="inner"),
-                               ["userId", "genre"])
+    per_genre = keyed.join(movie_genres(movies), on="movieId", how="inner").groupBy("userId", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
     return (per_genre.join(per_user, on="userId", how="inner")
             .select("userId", "genre", "n_ratings", "avg_rating",
                     (F.col("avg_rating") - F.col("_user_avg")).alias("lift")))
