@@ -6,12 +6,12 @@
 2. Classes that share a band meet with their signatures alone.  These are compared
    a few hashes at a time, and a pair is dropped as soon as the posterior chance
    that it reaches the threshold falls below ``MISS``.  What is left joins the
-   classes into clusters.
-3. Only clustered texts are sent on, once for each cluster, and checked on their
-   full sets.
-4. Tasks return a spanning forest of what they link, not all pairs, and the forests
-   are joined into components.  Groups too large for one task are dealt out as
-   pairs of parts.
+   members of a band into clusters, which are named by their lowest member, so that
+   most bands of a group give the same one.
+3. Only clustered texts are sent on, mostly once, and checked on their full sets.
+4. Tasks return a spanning forest of the links they find, not all pairs, and the
+   forests are joined into components.  Groups too large for one task are dealt out
+   as pairs of parts.
 """
 
 from __future__ import annotations
@@ -137,12 +137,13 @@ def likely_links(signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
     return _spanning_links(len(signatures), lambda x, left: _survivors(signatures, x, left, least))
 
 
-def link_forest(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def link_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between sets that span the components of all their links.
 
     Two sets are linked if 100 * intersection >= ``percent`` * union.
     """
-    least = least_matches(signatures.shape[1], percent)
+    n = band_count(percent) * ROWS_PER_BAND
+    least, signatures = least_matches(n, percent), np.stack([signature(s, n) for s in sets])
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     parts = np.split(codes, np.cumsum(sizes)[:-1])
@@ -161,8 +162,25 @@ def link_forest(sets: list[np.ndarray], signatures: np.ndarray, percent: int) ->
     return _spanning_links(len(sets), near)
 
 
-def _link_groups(percent: int, size: int):
-    """Links within each ``part``, checked on the full sets where rows have a ``text``."""
+def _find_clusters(percent: int):
+    """Clusters of likely links within each ``part``, each named by its lowest member."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in sorted_groups(batches, "part"):
+            ids = group.column("doc_id").to_numpy()
+            signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), "<u2").reshape(len(ids), -1)
+            root = np.arange(len(ids))
+            for x, y in likely_links(signatures, percent):
+                root[y] = root[x]  # links come from the root outwards
+            lowest = np.full(len(ids), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, root, ids)
+            linked = np.bincount(root, minlength=len(ids))[root] > 1
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(lowest[root][linked])], ["doc_id", "cluster"])
+
+    return run
+
+
+def _find_links(percent: int, size: int):
+    """Links within each ``part``, checked on the full sets."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a: list[int] = []
         b: list[int] = []
@@ -170,14 +188,9 @@ def _link_groups(percent: int, size: int):
             ids = group.column("doc_id").to_pylist()
             if len(ids) < 2:
                 continue
-            signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), "<u2").reshape(len(ids), -1)
-            if "text" in group.column_names:
-                texts = group.column("text").to_pylist()
-                sets = [s for start, end in text_slices(texts) for s in shingle_sets(texts[start:end], size)]
-                links = link_forest(sets, signatures, percent)
-            else:
-                links = likely_links(signatures, percent)
-            for x, y in links:
+            texts = group.column("text").to_pylist()
+            sets = [s for start, end in text_slices(texts) for s in shingle_sets(texts[start:end], size)]
+            for x, y in link_forest(sets, percent):
                 a.append(ids[x])
                 b.append(ids[y])
             if len(a) > 50_000:
@@ -188,10 +201,8 @@ def _link_groups(percent: int, size: int):
     return run
 
 
-def _links(rows: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
-    """Links ``a`` and ``b`` between rows that meet in one of the ``parts`` of ``members``."""
-    met = rows.join(members, "doc_id").select(F.explode("parts").alias("part"), *rows.columns)
-    return met.repartition("part").sortWithinPartitions("part").mapInArrow(_link_groups(percent, size), "a long, b long")
+def _by_part(rows: DataFrame) -> DataFrame:
+    return rows.repartition("part").sortWithinPartitions("part")
 
 
 def _parts(group: str, n_parts: str) -> Column:
@@ -217,13 +228,13 @@ def _band_members(classes: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts")))
 
 
-def _cluster_members(classes: DataFrame, likely: DataFrame) -> DataFrame:
-    """Which parts of which cluster each class takes part in: ``doc_id``, ``parts``."""
-    joined = connected_components(likely)
-    clusters = saved(joined.unionByName(joined.select(F.col("component").alias("node"), "component").distinct())
-                     .withColumnRenamed("node", "doc_id").join(classes.select("doc_id", "n_shingles"), "doc_id"), "clusters")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("n_parts"))
-    return clusters.join(sizes, "component").select("doc_id", _parts("component", "n_parts").alias("parts"))
+def _cluster_members(features: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Which parts of which clusters each class takes part in: ``doc_id``, ``part``."""
+    clusters = saved(clusters.distinct().join(features.select("doc_id", "n_shingles"), "doc_id"), "clusters")
+    large = saved(clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("n_parts"))
+                  .where("n_parts > 1"), "large-clusters")
+    return (clusters.join(large, "cluster", "left").withColumn("n_parts", F.coalesce("n_parts", F.lit(1)))
+            .select("doc_id", F.explode(_parts("cluster", "n_parts")).alias("part")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -243,9 +254,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     first = features.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     first = saved(first, "shingle-classes")
     classes = features.join(first.select(F.col("first_id").alias("doc_id")), "doc_id")
-    signatures = classes.select("doc_id", "signature")
-    members = _cluster_members(classes, _links(signatures, _band_members(classes), percent, size))
-    links = _links(signatures.join(docs, "doc_id"), members, percent, size)
+    met = classes.select("doc_id", "signature").join(_band_members(classes), "doc_id")
+    clusters = _by_part(met.select("doc_id", F.explode("parts").alias("part"), "signature")).mapInArrow(
+        _find_clusters(percent), "doc_id long, cluster long")
+    links = _by_part(docs.join(_cluster_members(features, clusters), "doc_id")).mapInArrow(_find_links(percent, size), "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "first_id")
     classes = first.join(components, "first_id", "left") \
         .select("digest", F.coalesce("component", "first_id").alias("component"))
