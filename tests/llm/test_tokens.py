@@ -78,6 +78,28 @@ def test_sequences_follow_the_mixture_across_files(spark, tmp_path):
     assert len(met) > 1 and [i for part in met for i in part] == list(range(900))
 
 
+def test_packer_places_each_piece_as_trying_every_level_does():
+    size, rng = 24, random.Random(5)
+    packer, fills = packing.Packer(size), []
+
+    def squares(levels):
+        return sum(levels.count(f) ** 2 for f in set(levels) if f < size)
+
+    for doc_id in range(600):
+        n = rng.choice([1, 2, 5, 7, 7, 7, 11, 16, 23])
+        tried = []
+        for level in {0, *fills}:
+            if level + n <= size:
+                after = [*fills, level + n]
+                if level:
+                    after.remove(level)
+                tried.append((squares(after), -level, after))
+        fills = [f for f in min(tried)[2] if f < size]
+        packer.add(doc_id, bytes(4 * n))
+        assert sorted(fills) == sorted(sum(len(p[2]) // 4 for p in w) for level in packer._open for w in level)
+    assert packer.closed and fills
+
+
 def test_packer_prefers_windows_that_it_can_close():
     packer = packing.Packer(8)
     for doc_id, n in enumerate([5, 3, 6, 2, 20]):
