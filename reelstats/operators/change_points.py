@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,18 +43,32 @@ def best_periods(n: np.ndarray, total: np.ndarray, penalty: float = PENALTY) ->
     return found[::-1]
 
 
-def _divide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_films(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of ``movieId``, regrouped so that no film is cut."""
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = []
-        for movie, days in zip(batch.column("movieId").to_pylist(), batch.column("days").to_pylist()):
-            n, total = np.array([d["n"] for d in days]), np.array([d["total"] for d in days], float)
-            starts = best_periods(n, total) if len(days) > 1 else [0]
-            for start, end in zip(starts, [*starts[1:], len(days)]):
-                count = int(n[start:end].sum())
-                rows.append((movie, days[start]["day"], days[end - 1]["day"], count, float(total[start:end].sum()) / count))
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)],
-                                         ["movieId", "start_day", "end_day", "n_ratings", "avg_rating"])
+        rows = pa.Table.from_batches([*rest, batch])
+        movies = rows.column("movieId").to_numpy()
+        cut = int(np.searchsorted(movies, movies[-1])) if len(movies) else 0
+        if cut:
+            yield rows.slice(0, cut)
+        rest = rows.slice(cut).to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _divide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_films(batches):
+        movies, n, total = (rows.column(c).to_numpy() for c in ("movieId", "n", "total"))
+        films = [0, *(np.flatnonzero(np.diff(movies)) + 1).tolist(), len(movies)]
+        starts = np.array([a + start for a, b in pairwise(films)
+                           for start in (best_periods(n[a:b], total[a:b].astype(float)) if b - a > 1 else [0])])
+        counts = np.add.reduceat(n, starts)
+        days = pa.concat_arrays(rows.column("day").chunks)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(movies[starts]), days.take(pa.array(starts)), days.take(pa.array(np.append(starts[1:], len(movies)) - 1)),
+             pa.array(counts), pa.array(np.add.reduceat(total, starts) / counts)],
+            ["movieId", "start_day", "end_day", "n_ratings", "avg_rating"])
 
 
 def rating_change_points(ratings: DataFrame) -> DataFrame:
@@ -61,11 +76,12 @@ def rating_change_points(ratings: DataFrame) -> DataFrame:
 
     Whole-star ratings count in the UTC day of their timestamp, repeats included.
     They are added up per day first, so a film's history is as long as its days,
-    however many ratings it has.
+    however many ratings it has.  Days are streamed in order, so a task holds few
+    histories at a time.
     """
     day = F.floor(F.col("timestamp") / text.SECONDS_PER_DAY).cast("int")
     daily = (ratings.where(F.col("movieId").isNotNull() & F.col("rating").isin(*STARS)).groupBy("movieId", day.alias("day"))
              .agg(F.count("*").alias("n"), F.sum("rating").cast("long").alias("total")))
-    histories = daily.groupBy("movieId").agg(F.array_sort(F.collect_list(F.struct("day", "n", "total"))).alias("days"))
-    found = histories.mapInArrow(_divide, "movieId long, start_day int, end_day int, n_ratings long, avg_rating double")
+    in_order = daily.repartition("movieId").sortWithinPartitions("movieId", "day")
+    found = in_order.mapInArrow(_divide, "movieId long, start_day int, end_day int, n_ratings long, avg_rating double")
     return found.withColumns({c: F.date_from_unix_date(c) for c in ("start_day", "end_day")})

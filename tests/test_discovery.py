@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats import tables
@@ -158,3 +159,12 @@ def test_split_keeps_the_largest_well_connected_set(spark):
     for user in {r.userId for r in got}:
         own = sorted((r.timestamp, r.movieId, r.split) for r in got if r.userId == user)
         assert [s for *_, s in own] == ["train"] * (len(own) - 2) + ["validation", "test"]
+
+
+def test_histories_are_divided_from_a_stream_of_days():
+    # Made-up days: film 1 spans three batches, film 3 has one day without a date.
+    rows = [(1, d, 10, 10 if d < 5 else 50) for d in range(9)] + [(2, 4, 1, 3), (3, None, 2, 8)]
+    schema = pa.schema([("movieId", pa.int64()), ("day", pa.int32()), ("n", pa.int64()), ("total", pa.int64())])
+    table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+    found = [tuple(r.values()) for b in change_points._divide(table.to_batches(max_chunksize=4)) for r in b.to_pylist()]
+    assert found == [(1, 0, 4, 50, 1.0), (1, 5, 8, 40, 5.0), (2, 4, 4, 1, 3.0), (3, None, None, 2, 4.0)]
