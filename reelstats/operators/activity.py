@@ -22,8 +22,9 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     belong together, so only slots need to be put in order.
     """
     slot = F.col("timestamp") - F.pmod("timestamp", F.lit(gap))
-    films = (ratings.where(F.col("userId").isNotNull())
-             .groupBy("userId", slot.alias("_slot"), "movieId")
+    # Dealt by slot once: films, slots and the join below all meet there.
+    films = (ratings.where(F.col("userId").isNotNull()).select("userId", slot.alias("_slot"), "movieId", "timestamp")
+             .repartition("userId", "_slot").groupBy("userId", "_slot", "movieId")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"),
                   F.max("timestamp").alias("_last")))
     slots = films.groupBy("userId", "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))

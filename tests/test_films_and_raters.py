@@ -91,3 +91,11 @@ def test_rows_of_one_moment_stay_in_one_sitting(spark):
     rows = [(1, 10, 5.0, 1000), (1, 11, 4.0, 9000), (1, 12, 3.0, 9000)]
     found = activity.user_rating_sessions(spark.createDataFrame(rows, schemas.RATINGS)).collect()
     assert sorted(map(tuple, found)) == [(1, 1000, 1000, 1, 1), (1, 9000, 9000, 2, 2)]
+
+
+def test_ratings_are_dealt_out_once_for_slots_films_and_sittings(spark):
+    ratings = spark.createDataFrame([(1, 10, 5.0, 1000)], schemas.RATINGS)  # made up
+    plan = activity.user_rating_sessions(ratings)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(userId" in line and "_slot" in line]
+    # The ratings for either side of the join, and the sittings that meet them.
+    assert len(dealt) == 3 and sum("REPARTITION_BY_COL" in line for line in dealt) == 2
