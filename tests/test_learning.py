@@ -109,3 +109,12 @@ def test_dense_index_has_no_gaps(spark):
     index = learning.dense_index(rows, "id", buckets=7).collect()
     assert sorted(r["index"] for r in index) == list(range(300))
     assert len({r.id for r in index}) == 300
+
+
+def test_only_the_best_partners_of_a_film_leave_a_task(spark):
+    # Made-up ratings: two users rated all 300 films, so every two films share raters.
+    # Each film has its own ratio of the two ratings, so none are equally similar.
+    rows = [(u, m, m / 256 if u == 2 else 1.0, 1) for u in (1, 2) for m in range(300)]
+    vectors = spark.createDataFrame(rows, schemas.RATINGS)
+    sent = similarity.best_partners(vectors, 2).groupBy("m1").count().collect()
+    assert len(sent) == 300 and max(r["count"] for r in sent) <= 2 * similarity.LEAST_BLOCKS
