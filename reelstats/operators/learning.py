@@ -122,17 +122,17 @@ def prediction_error(train: DataFrame, test: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def top_unseen(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int,
-               user_block: int = 4096, item_block: int = 1024) -> DataFrame:
-    """Exact top-``k`` unseen films per user by factor score, in tiles.
+def best_of_tiles(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int,
+                  user_block: int = 32768, item_block: int = 131072) -> DataFrame:
+    """(userId, movieId, score): each user's best ``k`` unseen films of every film block.
 
     ``user_factors`` / ``item_factors`` hold (id, features); ``seen`` holds
     (userId, movieId) pairs to exclude.  Users and films are dealt to blocks by hash;
-    each (user block, film block) tile is scored with one matrix product in a
-    task, seen films are masked, and each user's best ``k`` of the tile are
-    kept (ties by film id).  The best ``k`` over all tiles of a user are then
-    the exact answer.  Each row is copied once per block of the other side, so
-    no join pairs up whole tables.
+    each (user block, film block) tile is searched in one task, which keeps each
+    user's best ``k`` of the tile (ties by film id).  A tile goes through its films from the longest
+    factors to the shortest: a score is at most the product of both lengths, so a
+    user is done once no film left can reach the ``k`` found.  Each row is copied once
+    per block of the other side, so blocks are large.
     """
     n_ub, n_ib = block_count(user_factors.count(), user_block), block_count(item_factors.count(), item_block)
     users = user_factors.select(F.col("id").cast("long").alias("key"), "features", block_of("id", n_ub).alias("ub"))
@@ -149,35 +149,58 @@ def top_unseen(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame
         # Defined here so that it travels with the task by value.
         import numpy as np
         import pandas as pd
-        empty = pd.DataFrame({"userId": [], "movieId": [], "score": []})
-        us = factors[factors["kind"] == "u"]
-        its = factors[factors["kind"] == "i"]
-        if us.empty or its.empty:
-            return empty
-        u_ids = us["key"].to_numpy()
-        i_ids = its["key"].to_numpy()
-        order = np.argsort(i_ids, kind="stable")
-        i_ids = i_ids[order]
-        u_mat = np.stack(us["features"].to_numpy()).astype("float64")
-        i_mat = np.stack(its["features"].to_numpy()).astype("float64")[order]
-        scores = u_mat @ i_mat.T
-        if not excluded.empty:
-            u_pos = {u: p for p, u in enumerate(u_ids)}
-            rows = excluded["u"].map(u_pos)
-            cols = np.searchsorted(i_ids, excluded["m"].to_numpy())
-            ok = rows.notna().to_numpy() & (cols < len(i_ids))
-            ok[ok] &= i_ids[cols[ok]] == excluded["m"].to_numpy()[ok]
-            scores[rows.to_numpy()[ok].astype(int), cols[ok]] = -np.inf
-        take = min(k, len(i_ids))
-        # Highest score first, equal scores by film id (columns are in id order).
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-        picked = np.take_along_axis(scores, best, axis=1)
-        out = pd.DataFrame({"userId": np.repeat(u_ids, take), "movieId": i_ids[best].ravel(),
-                            "score": picked.ravel()})
-        return out[np.isfinite(out["score"].to_numpy())]
-
-    candidates = (tiles.groupBy("ub", "ib").cogroup(marks.groupBy("ub", "ib"))
-                  .applyInPandas(best_of_tile, "userId long, movieId long, score double"))
+
+        def side(kind):
+            rows = factors[factors["kind"] == kind].sort_values("key")
+            return rows["key"].to_numpy(), np.array(rows["features"].tolist(), "float64")
+
+        (u_ids, u_mat), (i_ids, i_mat) = side("u"), side("i")
+        if not len(u_ids) or not len(i_ids):
+            return pd.DataFrame({"userId": [], "movieId": [], "score": []})
+        # Seen films as sorted numbers user * films + film; ids that are not in the tile drop out.
+        places = [np.minimum(np.searchsorted(ids, excluded[c].to_numpy()), len(ids) - 1) for ids, c in ((u_ids, "u"), (i_ids, "m"))]
+        known = (u_ids[places[0]] == excluded["u"].to_numpy()) & (i_ids[places[1]] == excluded["m"].to_numpy())
+        marked = np.append(np.sort(places[0][known] * len(i_ids) + places[1][known]), np.iinfo("int64").max)
+        # Rounding must not end a search early.
+        u_len, i_len = np.linalg.norm(u_mat, axis=1) * (1 + 1e-9), np.linalg.norm(i_mat, axis=1)
+        longest = np.argsort(-i_len, kind="stable")
+        i_mat, i_len = i_mat[longest], i_len[longest]
+        best = np.full((len(u_ids), k), -np.inf)
+        film = np.full((len(u_ids), k), len(i_ids))
+        for low in range(0, len(u_ids), 256):
+            group, at, width = np.arange(low, min(low + 256, len(u_ids))), 0, 64
+            while at < len(i_ids):
+                group = group[u_len[group] * i_len[at] >= best[group, -1]]
+                if not len(group):
+                    break
+                scores = u_mat[group] @ i_mat[at:at + width].T
+                rows, cols = np.nonzero(scores >= best[group, -1:])
+                user, item, score = group[rows], longest[at + cols], scores[rows, cols]
+                mark = user * len(i_ids) + item
+                new = marked[np.searchsorted(marked, mark)] != mark
+                changed = np.unique(user[new])
+                # Highest score first, equal scores by film id (films are numbered in id order).
+                user = np.concatenate([np.repeat(changed, k), user[new]])
+                item = np.concatenate([film[changed].ravel(), item[new]])
+                score = np.concatenate([best[changed].ravel(), score[new]])
+                order = np.lexsort((item, -score, user))
+                kept = order[(np.searchsorted(user[order], changed)[:, None] + np.arange(k)).ravel()]
+                best[changed], film[changed] = score[kept].reshape(-1, k), item[kept].reshape(-1, k)
+                at, width = at + width, min(2 * width, 2048)
+        found = np.isfinite(best)
+        return pd.DataFrame({"userId": np.repeat(u_ids, found.sum(axis=1)), "movieId": i_ids[film[found]], "score": best[found]})
+
+    # Small in bytes but not in work: dealt to a fixed number of tasks, which are not merged.
+    n_tasks = 4 * n_ub * n_ib
+    return (tiles.repartition(n_tasks, "ub", "ib").groupBy("ub", "ib")
+            .cogroup(marks.repartition(n_tasks, "ub", "ib").groupBy("ub", "ib"))
+            .applyInPandas(best_of_tile, "userId long, movieId long, score double"))
+
+
+def top_unseen(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int,
+               user_block: int = 32768, item_block: int = 131072) -> DataFrame:
+    """Exact top-``k`` unseen films per user by factor score: the best of the user's best in every tile."""
+    candidates = best_of_tiles(user_factors, item_factors, seen, k, user_block, item_block)
     w = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId"))
     return (candidates.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= F.lit(k))

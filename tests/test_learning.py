@@ -118,3 +118,11 @@ def test_only_the_best_partners_of_a_film_leave_a_task(spark):
     vectors = spark.createDataFrame(rows, schemas.RATINGS)
     sent = similarity.best_partners(vectors, 2).groupBy("m1").count().collect()
     assert len(sent) == 300 and max(r["count"] for r in sent) <= 2 * similarity.LEAST_BLOCKS
+
+
+def test_users_bring_few_candidates_however_many_films_there_are(spark):
+    # Made-up factors of three users and 5,000 films.
+    users = spark.createDataFrame([(u, [1.0, float(u)]) for u in range(3)], "id int, features array<float>")
+    films = spark.createDataFrame([(i, [float(i % 71), float(i % 67)]) for i in range(5000)], "id int, features array<float>")
+    seen = spark.createDataFrame([(0, 70)], "userId long, movieId long")
+    assert learning.best_of_tiles(users, films, seen, 4).count() == 3 * 4
