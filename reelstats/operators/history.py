@@ -15,6 +15,9 @@ _EPOCH = date(1970, 1, 1)
 LEVELS = 13
 #: Sketches have 2**LOG_SIZE cells, for a standard error of about 1.6 %.
 LOG_SIZE = 12
+#: Seconds of a stretch of a user's or film's history.  Most users rate on many days, so
+#: sums per day would be about as many as the ratings.
+STRETCH = 90 * text.SECONDS_PER_DAY
 
 
 def ratings_known_at(valid_lines: DataFrame) -> DataFrame:
@@ -32,23 +35,28 @@ def ratings_known_at(valid_lines: DataFrame) -> DataFrame:
                         n_ratings.alias("n_ratings"), (F.sum("total").over(days) / n_ratings).alias("avg_rating"))
 
 
+def earlier_stretches(rows: DataFrame, key: str) -> DataFrame:
+    """Per key and stretch of time with ratings: count and sum of the key's ratings in earlier stretches."""
+    before = Window.partitionBy("_key").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.groupBy(F.col(key).alias("_key"), F.floor(F.col("timestamp") / STRETCH).alias("_stretch"))
+            .agg(F.count("*").alias("_n"), F.sum(F.col("rating").cast("double")).alias("_total"))
+            .select("_key", "_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n"),
+                    F.coalesce(F.sum("_total").over(before), F.lit(0.0)).alias("_total")))
+
+
 def _add_earlier(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     """Adds count and mean of the key's ratings with a smaller timestamp.
 
-    Days are added up first, and only the ratings of one day are put in order, so
-    the history of a popular film is spread over many tasks.
+    Stretches of time are added up first, and only the ratings of one stretch are put
+    in order, so the history of a popular film is spread over many tasks.
     """
-    day, rating = F.floor(F.col("timestamp") / text.SECONDS_PER_DAY), F.col("rating").cast("double")
-    before = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (rows.groupBy(F.col(key).alias("_key"), day.alias("_day")).agg(F.count("*").alias("_n"), F.sum(rating).alias("_total"))
-            .select("_key", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n"),
-                    F.coalesce(F.sum("_total").over(before), F.lit(0.0)).alias("_total")))
-    within = Window.partitionBy(key, "_own_day").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
-    n = F.col("_n") + F.col("_n_today")
-    return (rows.withColumn("_own_day", day)
-            .withColumns({"_n_today": F.count("*").over(within), "_today": F.coalesce(F.sum(rating).over(within), F.lit(0.0))})
-            .join(days, (F.col(key) == F.col("_key")) & (F.col("_own_day") == F.col("_day")))
-            .select(*rows.columns, n.alias(f"{prefix}_n"), F.when(n > 0, (F.col("_total") + F.col("_today")) / n).alias(f"{prefix}_avg")))
+    rating = F.col("rating").cast("double")
+    within = Window.partitionBy(key, "_own").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    n = F.col("_n") + F.col("_n_own")
+    return (rows.withColumn("_own", F.floor(F.col("timestamp") / STRETCH))
+            .withColumns({"_n_own": F.count("*").over(within), "_total_own": F.coalesce(F.sum(rating).over(within), F.lit(0.0))})
+            .join(earlier_stretches(rows, key), (F.col(key) == F.col("_key")) & (F.col("_own") == F.col("_stretch")))
+            .select(*rows.columns, n.alias(f"{prefix}_n"), F.when(n > 0, (F.col("_total") + F.col("_total_own")) / n).alias(f"{prefix}_avg")))
 
 
 def rating_features(ratings: DataFrame) -> DataFrame:

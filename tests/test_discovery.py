@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelstats import tables
+from reelstats import schemas, tables
 from reelstats.operators import change_points, coordination, history, itemsets, publishing, skyline
 from reelstats.plans import discovery, discovery_sql
 from tests.compare import assert_same_rows, duck
@@ -168,3 +168,11 @@ def test_histories_are_divided_from_a_stream_of_days():
     table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
     found = [tuple(r.values()) for b in change_points._divide(table.to_batches(max_chunksize=4)) for r in b.to_pylist()]
     assert found == [(1, 0, 4, 50, 1.0), (1, 5, 8, 40, 5.0), (2, 4, 4, 1, 3.0), (3, None, None, 2, 4.0)]
+
+
+def test_history_of_daily_ratings_is_summed_in_few_stretches(spark):
+    # Made-up ratings: one user rates a film a day.
+    rows = spark.createDataFrame([(1, day, 4.0, day * 86_400) for day in range(120)], schemas.RATINGS)
+    assert history.earlier_stretches(rows, "userId").count() == 2
+    found = history.rating_features(rows).orderBy("timestamp").collect()
+    assert [(r.user_n, r.user_avg) for r in found] == [(day, 4.0 if day else None) for day in range(120)]
