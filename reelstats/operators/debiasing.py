@@ -17,8 +17,8 @@ def debiased_movie_scores(ratings: DataFrame, penalty: float = 10.0, tolerance:
     minimise the squared error over the current finite ratings plus ``penalty``
     times the sum of squared offsets.  With the best user offsets put in, the film
     offsets solve a symmetric linear system, here by preconditioned conjugate
-    gradients.  A round passes the pairs twice with partial aggregates (films to
-    users and back); only three sums per round reach the driver.
+    gradients.  A round passes the users' film lists twice with partial aggregates (films
+    to users and back).  Three sums and one number per film go through the driver.
 
     The system's smallest eigenvalue is at least ``penalty``, so stopping at a
     residual of ``penalty * tolerance`` keeps every offset within ``tolerance``.
@@ -28,20 +28,28 @@ def debiased_movie_scores(ratings: DataFrame, penalty: float = 10.0, tolerance:
     pairs = materialize(quality.latest_rating_per_pair(ratings).where(finite)
                         .select("userId", "movieId", F.col("rating").cast("double").alias("rating")))
     mean = pairs.agg(F.avg("rating")).first()[0] or 0.0
-    users = materialize(pairs.groupBy("userId").agg(F.count(F.lit(1)).alias("_rated")))
+    # One row per user: what a round shuffles is film ids in arrays, not a row per rating.
+    users = materialize(pairs.groupBy("userId").agg(F.collect_list("movieId").alias("films"),
+                                                    F.sum(F.col("rating") - mean).alias("_sum")))
 
-    def through_users(film_values: DataFrame, value) -> DataFrame:
+    def shared(user_sums: DataFrame) -> DataFrame:
+        """Per film: sum over its raters of their shrunken mean, from ``films`` and ``_sum`` per user."""
+        level = F.col("_sum") / (F.size("films") + penalty)
+        return (user_sums.select(F.explode("films").alias("movieId"), level.alias("_level"))
+                .groupBy("movieId").agg(F.sum("_level").alias("_through")))
+
+    def through_users(film_values: DataFrame, value: str) -> DataFrame:
         """Per film: sum over its raters of their shrunken mean of ``value``."""
-        levels = (pairs.join(film_values, on="movieId").groupBy("userId").agg(F.sum(value).alias("_sum"))
-                  .join(users, on="userId")
-                  .select("userId", (F.col("_sum") / (F.col("_rated") + penalty)).alias("_level")))
-        return pairs.join(levels, on="userId").groupBy("movieId").agg(F.sum("_level").alias("_through"))
+        sums = (users.select("userId", F.explode("films").alias("movieId")).join(F.broadcast(film_values), on="movieId")
+                .groupBy("userId").agg(F.sum(value).alias("_sum")))
+        # The film lists are the large side, whatever their files' size: never gathered on the driver.
+        return shared(users.select("userId", "films").join(sums.hint("shuffle_hash"), on="userId"))
 
     films = pairs.groupBy("movieId").agg(F.count(F.lit(1)).alias("n_ratings"),
                                          F.sum(F.col("rating") - mean).alias("_sum"))
     weight = F.col("n_ratings") + penalty
     state = materialize(
-        films.join(through_users(films.select("movieId"), F.col("rating") - mean), on="movieId")
+        films.join(shared(users), on="movieId")
         .select("movieId", "n_ratings", F.lit(0.0).alias("offset"), (F.col("_sum") - F.col("_through")).alias("rest"))
         .withColumn("step", F.col("rest") / weight))
     sums = (F.sum(F.col("rest") * F.col("rest")), F.sum(F.col("rest") * F.col("rest") / weight))
@@ -49,7 +57,7 @@ def debiased_movie_scores(ratings: DataFrame, penalty: float = 10.0, tolerance:
     for _ in range(max_rounds):
         if not squared or squared <= (penalty * tolerance) ** 2:
             return state.select("movieId", "n_ratings", (F.col("offset") + mean).alias("score"))
-        applied = materialize(state.join(through_users(state.select("movieId", "step"), F.col("step")), on="movieId")
+        applied = materialize(state.join(through_users(state.select("movieId", "step"), "step"), on="movieId")
                               .withColumn("_applied", weight * F.col("step") - F.col("_through")).drop("_through"))
         length = scaled / applied.agg(F.sum(F.col("step") * F.col("_applied"))).first()[0]
         moved = (applied.withColumn("offset", F.col("offset") + length * F.col("step"))

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats import schemas, tables
+from reelstats import schemas, session, tables
 from reelstats.operators import activity, debiasing, films, quality
 from reelstats.plans import batch_job, erasure, release
 from reelstats.sources import delimited
@@ -54,6 +54,23 @@ def test_debiased_scores_of_no_ratings(spark):
     assert debiasing.debiased_movie_scores(spark.createDataFrame([], schemas.RATINGS)).count() == 0
 
 
+def test_rounds_read_users_not_single_ratings(spark, monkeypatch):
+    # Ratings made up for the test.
+    ratings = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 1) for u in range(12) for m in range(u % 4, 9)], schemas.RATINGS)
+    read, written = [], []
+
+    def noted(df):
+        table = session.materialize(df)
+        read.append(set(df.inputFiles()))
+        written.append(set(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(debiasing, "materialize", noted)
+    assert debiasing.debiased_movie_scores(ratings).count() == 9
+    # The pairs are the first table; after the start values no round reads them again.
+    assert len(read) > 3 and not any(written[0] & files for files in read[3:])
+
+
 def test_release_files_hold_the_released_rows(spark, odd_dir, tmp_path):
     folder = str(tmp_path / "release")
     released = release.dataset_release_job(spark, odd_dir, folder)
